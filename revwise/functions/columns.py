@@ -62,7 +62,7 @@ def text_date(text: str | Column) -> Column:
     t = _c(text)
     parts = F.split(t, "-")
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-                  digits_date(parts.getItem(0), parts.getItem(1), parts.getItem(2)))
+                  digits_date(F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)))
 
 
 def money_sum(col: str | Column = "price") -> Column:

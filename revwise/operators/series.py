@@ -18,7 +18,12 @@ from revwise.functions.columns import (ALL_SERIES, clean_invoice, count_sum, lin
 
 
 def with_date(lines: DataFrame) -> DataFrame:
-    """Lines with their calendar ``date`` from the year, month and day parts."""
+    """Lines with their calendar ``date`` from the year, month and day parts.
+
+    Lines that already carry a ``date`` (conformed arrivals) keep it.
+    """
+    if "date" in lines.columns and "year" not in lines.columns:
+        return lines
     return lines.withColumn("date", line_date())
 
 

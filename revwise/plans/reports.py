@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revwise.functions.columns import (clean_invoice, country_slug, date_label, line_date,
                                        year_month)
+from revwise.operators import approx as A
 from revwise.operators import reports as R
 from revwise.operators import series as S
 from revwise.operators.stats import pooled_ttest
@@ -284,3 +285,18 @@ def two_sample_ttest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pooled t-test of monthly revenue against monthly views."""
     return pooled_ttest(R.resample(_lines(spark, sf_dir), "monthly"), "revenue", "views")
 
+
+
+def approx_streams_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sketched count of distinct streams bought per country."""
+    return A.approx_streams_per_country(_lines(spark, sf_dir))
+
+
+def approx_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily activity per series with sketched distinct invoice and stream counts."""
+    return A.approx_daily_activity(_lines(spark, sf_dir))
+
+
+def approx_top_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty most viewed streams by a distributed top-k."""
+    return A.top_streams(_lines(spark, sf_dir), 20)

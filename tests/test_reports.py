@@ -119,3 +119,33 @@ def test_ttest_on_monthly_totals(spark, sf_small):
     row = P.two_sample_ttest(spark, sf_small).collect()[0]
     assert 0.0 <= row.p_value <= 1.0
     assert row.df % 2 == 0
+
+
+def test_approx_counts_within_five_percent(spark, sf_mid):
+    exact = {r.country: r.n_streams for r in P.streams_per_country(spark, sf_mid).collect()}
+    est = {r.country: r.n_streams for r in P.approx_streams_per_country(spark, sf_mid).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+
+def test_approx_daily_activity_within_five_percent(spark, sf_mid):
+    key = ["series_id", "date"]
+    exact = {tuple(r[k] for k in key): r for r in P.daily_activity(spark, sf_mid).collect()}
+    est = {tuple(r[k] for k in key): r for r in P.approx_daily_activity(spark, sf_mid).collect()}
+    assert set(est) == set(exact)
+    for k, e in exact.items():
+        a = est[k]
+        assert (a.purchases, a.total_views, a.revenue) == (e.purchases, e.total_views, e.revenue)
+        for c in ("unique_invoices", "unique_streams"):
+            assert abs(a[c] - e[c]) <= 0.05 * e[c]
+
+
+def test_top_streams_match_exact_ranking(spark, sf_mid):
+    exact = P.views_by_stream(spark, sf_mid).where("rank <= 20").orderBy("rank").collect()
+    top = P.approx_top_streams(spark, sf_mid).orderBy("rank").collect()
+    assert len(top) == 20
+    twentieth = exact[-1].views
+    views = {r.stream_id: r.views for r in P.views_by_stream(spark, sf_mid).collect()}
+    for r in top:
+        assert abs(r.views - views[r.stream_id]) <= 0.01 * views[r.stream_id]
+        assert views[r.stream_id] >= 0.99 * twentieth

@@ -18,11 +18,15 @@ class Series:
     daily: DataFrame
     lo: Column
     hi: Column
+    known: DataFrame | None = None
 
     def dense(self) -> DataFrame:
         return S.densify(self.daily, self.lo, self.hi)
 
     def countries(self) -> DataFrame:
+        """Distinct known countries, from a written table when there is one."""
+        if self.known is not None:
+            return self.known
         return self.lines.select("country").distinct()
 
 
@@ -36,6 +40,20 @@ def load_series(spark: SparkSession, sf_dir: str) -> Series:
     return series_of(tables.invoice_lines(spark, sf_dir))
 
 
+def materialized_series(spark: SparkSession, lines: DataFrame, path: str) -> Series:
+    """Write the daily series and known countries once; return a Series over the tables.
+
+    Jobs that consult the history many times (each micro-batch of a stream)
+    then read two small tables instead of recomputing from the lines.
+    """
+    s = series_of(lines)
+    s.daily.write.mode("overwrite").parquet(f"{path}/daily")
+    s.countries().write.mode("overwrite").parquet(f"{path}/countries")
+    daily = spark.read.parquet(f"{path}/daily")
+    lo, hi = S.calendar_bounds(daily)
+    return Series(lines, daily, lo, hi, known=spark.read.parquet(f"{path}/countries"))
+
+
 # DuckDB SQL fragments shared by the reference queries below: dated lines,
 # sparse daily series with ``all`` and the calendar bounds.
 LINES_CTE = """

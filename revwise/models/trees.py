@@ -1,0 +1,103 @@
+"""Random regression forests in NumPy, for per-series fits inside Spark tasks.
+
+Spark ML fits one forest per job set, and a per-series grid search over a
+few hundred rows per series spends nearly all its time in job scheduling.
+Here each series is one group of a grouped ``applyInPandas``; its task fits
+bootstrap trees that split on variance reduction over all features, grown
+until leaves are pure or ``max_depth`` is reached (Breiman 2001). A forest
+of k trees is the first k trees of a larger one, so one 25-tree fit per fold
+scores every tree count of the grid.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+
+
+def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, max_depth: int = 16,
+             min_leaf: int = 1) -> dict:
+    n = x.shape[0]
+    rows = rng.integers(0, n, size=n)
+    xb, yb = x[rows], y[rows]
+    feature, threshold, left, right, value = [], [], [], [], []
+
+    def new(val: float) -> int:
+        feature.append(-1)
+        threshold.append(0.0)
+        left.append(-1)
+        right.append(-1)
+        value.append(val)
+        return len(value) - 1
+
+    root = new(float(yb.mean()))
+    stack = [(root, np.arange(n), 0)]
+    while stack:
+        node, idx, depth = stack.pop()
+        ys = yb[idx]
+        if depth >= max_depth or idx.shape[0] < 2 * min_leaf or np.all(ys == ys[0]):
+            continue
+        total, count = ys.sum(), ys.shape[0]
+        sub = xb[idx]
+        order = np.argsort(sub, axis=0, kind="stable")
+        xs = np.take_along_axis(sub, order, axis=0)
+        cs = np.cumsum(ys[order], axis=0)[:-1]
+        nl = np.arange(1, count, dtype=float)[:, None]
+        valid = (xs[1:] > xs[:-1]) & (nl >= min_leaf) & (count - nl >= min_leaf)
+        if not valid.any():
+            continue
+        score = np.where(valid, cs ** 2 / nl + (total - cs) ** 2 / (count - nl), -np.inf)
+        flat = int(np.argmax(score))
+        i, j = divmod(flat, score.shape[1])
+        if score[i, j] <= total ** 2 / count + 1e-9 * abs(total ** 2 / count):
+            continue
+        best = (score[i, j], j, (xs[i, j] + xs[i + 1, j]) / 2.0)
+        _, j, thr = best
+        go_left = xb[idx, j] < thr
+        li, ri = new(float(ys[go_left].mean())), new(float(ys[~go_left].mean()))
+        feature[node], threshold[node], left[node], right[node] = j, thr, li, ri
+        stack += [(li, idx[go_left], depth + 1), (ri, idx[~go_left], depth + 1)]
+    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value}
+
+
+def predict_tree(tree: dict, x: np.ndarray) -> np.ndarray:
+    f = np.asarray(tree["feature"])
+    t = np.asarray(tree["threshold"])
+    lft, rgt, val = np.asarray(tree["left"]), np.asarray(tree["right"]), np.asarray(tree["value"])
+    node = np.zeros(x.shape[0], dtype=int)
+    rows = np.arange(x.shape[0])
+    while True:
+        feat = f[node]
+        inner = feat >= 0
+        if not inner.any():
+            return val[node]
+        go_left = x[rows, np.where(inner, feat, 0)] < t[node]
+        node = np.where(inner, np.where(go_left, lft[node], rgt[node]), node)
+
+
+def fit_forest(x: np.ndarray, y: np.ndarray, n_trees: int, seed: int = 42, max_depth: int = 16) -> list[dict]:
+    rng = np.random.default_rng(seed)
+    return [fit_tree(x, y, rng, max_depth) for _ in range(n_trees)]
+
+
+def tree_predictions(forest: list[dict], x: np.ndarray) -> np.ndarray:
+    """Predictions of every tree, shape (n_trees, n_rows)."""
+    return np.vstack([predict_tree(t, x) for t in forest]) if forest else np.zeros((0, x.shape[0]))
+
+
+def predict_forest(forest: list[dict], x: np.ndarray) -> np.ndarray:
+    return tree_predictions(forest, x).mean(axis=0)
+
+
+def r2(y: np.ndarray, pred: np.ndarray) -> float:
+    ss = float(((y - y.mean()) ** 2).sum())
+    return 1.0 - float(((y - pred) ** 2).sum()) / ss if ss > 0 else float("nan")
+
+
+def forest_json(forest: list[dict]) -> str:
+    return json.dumps(forest)
+
+
+def forest_from_json(text: str) -> list[dict]:
+    return json.loads(text)

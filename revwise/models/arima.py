@@ -91,7 +91,7 @@ def _jacobian(y, params, p, q, with_const, base):
     return jac
 
 
-def fit_arma(y: np.ndarray, p: int, q: int, with_const: bool = True, max_iter: int = 60) -> tuple:
+def fit_arma(y: np.ndarray, p: int, q: int, with_const: bool = True, max_iter: int = 200) -> tuple:
     """Conditional least-squares ARMA(p, q); returns (params, residuals, jacobian)."""
     params = _hannan_rissanen(y, p, q, with_const)
     e = _residuals(y, params, p, q, with_const)
@@ -116,7 +116,7 @@ def fit_arma(y: np.ndarray, p: int, q: int, with_const: bool = True, max_iter: i
                 params, e, sse = trial, e_trial, sse_trial
                 lam = max(lam / 10, 1e-12)
                 improved = True
-                if rel < 1e-10 or np.max(np.abs(delta)) < 1e-9:
+                if rel < 1e-8 or np.max(np.abs(delta)) < 1e-8:
                     converged = True
                 break
             lam *= 10

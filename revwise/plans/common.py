@@ -5,8 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revwise.functions.columns import ALL_SERIES
 from revwise.operators import series as S
+from revwise.session import ensure_checkpoint_dir
 from revwise.sources import tables
 
 
@@ -31,9 +34,19 @@ class Series:
 
 
 def series_of(lines: DataFrame) -> Series:
-    daily = S.line_series_totals(lines)
+    """Daily totals of every series, computed in one scan of the lines and checkpointed.
+
+    The aggregate is bounded by days x countries, while the jobs that use it
+    consult it several times (keys, calendar bounds, windows, origins). A
+    reliable checkpoint in the shared checkpoint folder lets every later
+    branch read that small table instead of rescanning the lines, and cuts
+    the lineage so a lost executor does not recompute the scan.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    daily = S.line_series_totals(lines).checkpoint(eager=True)
     lo, hi = S.calendar_bounds(daily)
-    return Series(lines, daily, lo, hi)
+    known = daily.where(F.col("series_id") != ALL_SERIES).select(F.col("series_id").alias("country")).distinct()
+    return Series(lines, daily, lo, hi, known=known)
 
 
 def load_series(spark: SparkSession, sf_dir: str) -> Series:

@@ -91,30 +91,46 @@ def dense_daily_series(lines: DataFrame) -> DataFrame:
 def daily_activity(lines: DataFrame, period: str = "date") -> DataFrame:
     """Purchases, distinct invoices and streams, views and revenue per series and day.
 
-    The ``all`` rows are computed from the lines themselves, so their distinct
-    counts are true distinct counts rather than sums over countries. Each line
-    is emitted once for its country and once for ``all``; Spark's distinct
-    aggregation first combines on (series, day, value) map-side, which spreads
-    a hot series over many shuffle partitions.
+    Distinct counts are taken in two levels. The lines are first reduced to
+    their distinct (country, day, invoice) and (country, day, stream) sets,
+    with map-side partial deduplication on keys that spread a hot country
+    over many partitions; each country's count is the size of its set, and
+    ``all`` counts distinct values of the union of those sets, never a sum
+    over countries. Purchases, views and revenue are plain sums per (country,
+    day), re-added for ``all``.
 
     ``period`` is ``date`` for daily rows or ``year_month`` for monthly rows.
     """
-    dated = with_date(lines).select(
-        F.explode(F.array(F.col("country"), F.lit(ALL_SERIES))).alias("series_id"),
-        "date", clean_invoice().alias("clean_invoice"), "stream_id", "times_viewed", "price")
+    base = with_date(lines)
     if period == "year_month":
-        dated = dated.withColumn("year_month", year_month("date"))
-    out = dated.groupBy("series_id", period).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("clean_invoice").alias("unique_invoices"),
-        F.count_distinct("stream_id").alias("unique_streams"),
-        count_sum("times_viewed").alias("total_views"),
+        base = base.withColumn("year_month", year_month("date"))
+    base = base.select(F.col("country"), F.col(period), clean_invoice().alias("clean_invoice"),
+                       "stream_id", "times_viewed", "price")
+
+    def distinct_count(col: str, name: str) -> DataFrame:
+        sets = base.select("country", period, col).where(F.col(col).isNotNull()).distinct()
+        per_country = sets.groupBy(F.col("country").alias("series_id"), period).agg(
+            F.count(F.lit(1)).alias(name))
+        total = (sets.select(period, col).distinct().groupBy(period).agg(F.count(F.lit(1)).alias(name))
+                 .select(F.lit(ALL_SERIES).alias("series_id"), period, name))
+        return per_country.unionByName(total)
+
+    sums = base.groupBy(F.col("country").alias("series_id"), period).agg(
+        F.count(F.lit(1)).alias("purchases"), count_sum("times_viewed").alias("total_views"),
         money_sum("price").alias("revenue"))
+    total = (sums.groupBy(period).agg(F.sum("purchases").alias("purchases"),
+                                      count_sum("total_views").alias("total_views"),
+                                      money_sum("revenue").alias("revenue"))
+             .select(F.lit(ALL_SERIES).alias("series_id"), period, "purchases", "total_views", "revenue"))
+    keys = ["series_id", period]
+    out = (sums.unionByName(total)
+           .join(distinct_count("clean_invoice", "unique_invoices"), keys, "left")
+           .join(distinct_count("stream_id", "unique_streams"), keys, "left"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("unique_invoices", "unique_streams")]
     if period == "date":
-        out = out.withColumn("year_month", year_month("date"))
-        return out.select("series_id", "date", "purchases", "unique_invoices", "unique_streams",
-                          "total_views", "year_month", "revenue")
-    return out.select("series_id", "year_month", "purchases", "unique_invoices", "unique_streams",
+        return out.select("series_id", "date", F.col("purchases").cast("bigint").alias("purchases"), *counts,
+                          "total_views", year_month("date").alias("year_month"), "revenue")
+    return out.select("series_id", "year_month", F.col("purchases").cast("bigint").alias("purchases"), *counts,
                       "total_views", "revenue")
 
 

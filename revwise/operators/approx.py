@@ -1,14 +1,16 @@
 """Cheap estimates for very large line tables.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each
-task folds its lines into a fixed-size sketch per group and only sketches are
-shuffled, so a group holding a third of all lines costs one sketch, not a
-third of the data. The relative standard deviation is set to 1%, so a 5%
-bound holds with wide margin for large counts. A sketch can be off by one on
-a group of a dozen values, which is more than 5%, so groups whose estimate is
-below ``EXACT_BELOW`` are recounted exactly from their own lines; those
-groups are small by definition, so the recount stays cheap. Top streams use Spark's distributed top-k:
-partial sums per stream, then each partition keeps only its best k rows.
+Distinct counts use mergeable HyperLogLog sketches (Apache DataSketches, as
+``hll_sketch_agg``): each task folds its lines into one sketch per group and
+only sketches are shuffled, so a group holding a third of all lines costs one
+sketch, not a third of the data. Country sketches are unioned
+(``hll_union_agg``) into the ``all`` series, so the total needs no second pass
+over the lines. With ``lg_k`` = 14 the relative standard error of large
+counts is about 0.8%; small sets are kept as exact hash lists inside the
+sketch, so a dozen values count as a dozen.
+
+Top streams use Spark's distributed top-k: partial sums per stream, then each
+partition keeps only its best k rows.
 """
 
 from __future__ import annotations
@@ -20,46 +22,33 @@ from revwise.functions.columns import ALL_SERIES, clean_invoice, count_sum, mone
 from revwise.operators.ranking import small_row_number
 from revwise.operators.series import with_date
 
-RSD = 0.01
-EXACT_BELOW = 1000
+LG_K = 14
 
 
-def sketched_distinct(rows: DataFrame, keys: list[str], values: list[str], other_aggs: list,
-                      rsd: float = RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per-group distinct counts of ``values``: sketched, recounted exactly when small."""
-    est = rows.groupBy(*keys).agg(
-        *other_aggs, *[F.approx_count_distinct(v, rsd).cast("bigint").alias(v) for v in values])
-    small_any = F.lit(False)
-    for v in values:
-        small_any = small_any | (F.col(v) < exact_below)
-    small = est.where(small_any).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(*[F.count_distinct(v).alias(f"_exact_{v}") for v in values]))
-    out = est.join(exact, keys, "left")
-    fixed = [F.when(F.col(v) < exact_below, F.coalesce(F.col(f"_exact_{v}"), F.lit(0)))
-             .otherwise(F.col(v)).cast("bigint").alias(v) for v in values]
-    rest = [c for c in est.columns if c not in values]
-    return out.select(*rest, *fixed)
+def approx_streams_per_country(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    sketches = lines.groupBy("country").agg(F.hll_sketch_agg("stream_id", lg_k).alias("_s"))
+    return sketches.select("country", F.hll_sketch_estimate("_s").cast("bigint").alias("n_streams"))
 
 
-def approx_streams_per_country(lines: DataFrame, rsd: float = RSD) -> DataFrame:
-    counted = sketched_distinct(lines.select("country", F.col("stream_id").alias("n_streams")),
-                                ["country"], ["n_streams"], [], rsd)
-    return counted.select("country", "n_streams")
-
-
-def approx_daily_activity(lines: DataFrame, rsd: float = RSD) -> DataFrame:
-    """Daily activity with sketched distinct invoice and stream counts."""
-    dated = with_date(lines).select(
-        F.explode(F.array(F.col("country"), F.lit(ALL_SERIES))).alias("series_id"), "date",
-        clean_invoice().alias("unique_invoices"), F.col("stream_id").alias("unique_streams"),
-        "times_viewed", "price")
-    counted = sketched_distinct(
-        dated, ["series_id", "date"], ["unique_invoices", "unique_streams"],
-        [F.count(F.lit(1)).alias("purchases"), count_sum("times_viewed").alias("total_views"),
-         money_sum("price").alias("revenue")], rsd)
-    return counted.select("series_id", "date", "purchases", "unique_invoices", "unique_streams",
-                          "total_views", "revenue")
+def approx_daily_activity(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    """Daily activity per series with sketched distinct invoice and stream counts."""
+    base = with_date(lines).select("country", "date", clean_invoice().alias("clean_invoice"), "stream_id",
+                                   "times_viewed", "price")
+    per_country = base.groupBy(F.col("country").alias("series_id"), "date").agg(
+        F.count(F.lit(1)).alias("purchases"), count_sum("times_viewed").alias("total_views"),
+        money_sum("price").alias("revenue"),
+        F.hll_sketch_agg("clean_invoice", lg_k).alias("_inv"), F.hll_sketch_agg("stream_id", lg_k).alias("_str"))
+    total = per_country.groupBy("date").agg(
+        F.sum("purchases").alias("purchases"), count_sum("total_views").alias("total_views"),
+        money_sum("revenue").alias("revenue"),
+        F.hll_union_agg("_inv").alias("_inv"), F.hll_union_agg("_str").alias("_str"))
+    total = total.select(F.lit(ALL_SERIES).alias("series_id"), "date", "purchases", "total_views", "revenue",
+                         "_inv", "_str")
+    both = per_country.unionByName(total)
+    return both.select("series_id", "date", F.col("purchases").cast("bigint").alias("purchases"),
+                       F.hll_sketch_estimate("_inv").cast("bigint").alias("unique_invoices"),
+                       F.hll_sketch_estimate("_str").cast("bigint").alias("unique_streams"),
+                       "total_views", "revenue")
 
 
 def top_streams(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -67,4 +56,3 @@ def top_streams(lines: DataFrame, k: int = 20) -> DataFrame:
     views = lines.groupBy("stream_id").agg(count_sum("times_viewed").alias("views"))
     top = views.orderBy(F.desc("views"), F.asc("stream_id")).limit(k)
     return small_row_number(top, [F.desc("views"), F.asc("stream_id")]).select("rank", "stream_id", "views")
-

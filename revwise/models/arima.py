@@ -51,13 +51,16 @@ def _residuals(y: np.ndarray, params: np.ndarray, p: int, q: int, with_const: bo
     for i in range(1, p + 1):
         w[i:] -= ar[i - 1] * y[:-i]
     w[:p] = 0.0
-    e = np.zeros(n)
+    # The moving-average recursion runs on Python floats: per-element NumPy
+    # indexing costs more than the arithmetic.
+    wl, ma_l = w.tolist(), ma.tolist()
+    e = [0.0] * n
     for t in range(p, n):
-        acc = w[t]
+        acc = wl[t]
         for j in range(1, min(q, t - p) + 1):
-            acc -= ma[j - 1] * e[t - j]
+            acc -= ma_l[j - 1] * e[t - j]
         e[t] = acc
-    return e[p:]
+    return np.asarray(e[p:])
 
 
 def _hannan_rissanen(y: np.ndarray, p: int, q: int, with_const: bool) -> np.ndarray:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revwise.functions.columns import ALL_SERIES, country_slug, year_month
-from revwise.operators import reports as R
 from revwise.operators import series as S
 
 FEATURES = ("previous_7", "previous_14", "previous_28", "previous_70", "previous_year",
@@ -21,12 +20,18 @@ FEATURES = ("previous_7", "previous_14", "previous_28", "previous_70", "previous
 ACTIVITY_COLUMNS = ("purchases", "unique_invoices", "unique_streams", "total_views")
 
 
-def guidance_series_ids(lines: DataFrame, k: int = 10) -> DataFrame:
-    """(country, series_id) of the ``k`` top earners plus ``all``; at most k + 1 rows."""
-    top = (R.country_totals(lines).orderBy(F.desc("revenue"), F.asc("country")).limit(k)
+def guidance_series_ids(activity: DataFrame, k: int = 10) -> DataFrame:
+    """(country, series_id) of the ``k`` top earners plus ``all``; at most k + 1 rows.
+
+    Country revenue is re-added from the daily activity rows (exact decimal
+    sums), so choosing the top earners costs no second pass over the lines.
+    """
+    totals = (activity.where(F.col("series_id") != ALL_SERIES)
+              .groupBy(F.col("series_id").alias("country")).agg(F.sum("revenue").alias("revenue")))
+    top = (totals.orderBy(F.desc("revenue"), F.asc("country")).limit(k)
            .select("country", country_slug("country").alias("series_id")))
-    total = lines.sparkSession.range(1).select(F.lit(ALL_SERIES).alias("country"),
-                                               F.lit(ALL_SERIES).alias("series_id"))
+    total = activity.sparkSession.range(1).select(F.lit(ALL_SERIES).alias("country"),
+                                                  F.lit(ALL_SERIES).alias("series_id"))
     return top.unionByName(total)
 
 
@@ -37,8 +42,8 @@ def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool =
     day before the first day of the month of its last line (or through its
     last line's month end with ``include_last_month``).
     """
-    ids = guidance_series_ids(lines, k)
     activity = S.daily_activity(lines)
+    ids = guidance_series_ids(activity, k)
     # At most k + 1 rows, so broadcasting the id table is bounded.
     picked = activity.join(F.broadcast(ids.withColumnRenamed("series_id", "_slug")),
                            activity["series_id"] == F.col("country"), "inner")

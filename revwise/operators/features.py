@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revwise.functions.columns import ALL_SERIES, country_slug, year_month
 from revwise.operators import series as S
+from revwise.session import materialize
 
 FEATURES = ("previous_7", "previous_14", "previous_28", "previous_70", "previous_year",
             "recent_invoices", "recent_views")
@@ -42,7 +43,8 @@ def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool =
     day before the first day of the month of its last line (or through its
     last line's month end with ``include_last_month``).
     """
-    activity = S.daily_activity(lines)
+    # Bounded by series x days and read twice (top earners, calendar rows).
+    activity = materialize(S.daily_activity(lines))
     ids = guidance_series_ids(activity, k)
     # At most k + 1 rows, so broadcasting the id table is bounded.
     picked = activity.join(F.broadcast(ids.withColumnRenamed("series_id", "_slug")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revwise.functions.columns import count_sum, line_date, money_sum, week_end
 from revwise.operators.ranking import global_row_number, small_row_number
+from revwise.session import materialize
 
 OTHER_COUNTRIES = "other countries"
 
@@ -51,7 +52,7 @@ def top_countries(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_bottom_countries(lines: DataFrame, k: int = 5) -> DataFrame:
-    totals = country_totals(lines)
+    totals = materialize(country_totals(lines))
     top = small_row_number(totals.orderBy(F.desc("revenue"), F.asc("country")).limit(k),
                            [F.desc("revenue"), F.asc("country")])
     bottom = small_row_number(totals.orderBy(F.asc("revenue"), F.asc("country")).limit(k),
@@ -66,7 +67,7 @@ def focus_vs_rest(lines: DataFrame, focus: str | Column | None = None) -> DataFr
     ``share_pct`` is 100 x revenue / total, rounded half to even to one
     decimal; null when the total is 0.
     """
-    totals = country_totals(lines)
+    totals = materialize(country_totals(lines))
     if focus is None:
         focus_col = (totals.orderBy(F.desc("revenue"), F.asc("country")).limit(1)
                      .select("country").scalar())
@@ -94,8 +95,8 @@ def monthly_country_pivot(lines: DataFrame, countries: list[str]) -> DataFrame:
 
 def _periods(lines: DataFrame, label: Column) -> tuple[DataFrame, Column, Column]:
     dated = lines.select(label.alias("period"), "price", "times_viewed")
-    agg = dated.groupBy("period").agg(money_sum("price").alias("revenue"),
-                                      count_sum("times_viewed").alias("views"))
+    agg = materialize(dated.groupBy("period").agg(money_sum("price").alias("revenue"),
+                                                  count_sum("times_viewed").alias("views")))
     lo = agg.select(F.min("period")).scalar()
     hi = agg.select(F.max("period")).scalar()
     return agg, lo, hi
@@ -131,6 +132,7 @@ def weekly_country_revenue(lines: DataFrame) -> DataFrame:
     agg = (lines.select("country", week_end(line_date()).alias("week_end"), "price", "times_viewed")
            .groupBy("country", "week_end")
            .agg(money_sum("price").alias("revenue"), count_sum("times_viewed").alias("views")))
+    agg = materialize(agg)
     lo = agg.select(F.min("week_end")).scalar()
     hi = agg.select(F.max("week_end")).scalar()
     keys = agg.select("country").distinct()

@@ -10,7 +10,7 @@ from revwise.operators import approx as A
 from revwise.operators import reports as R
 from revwise.operators import series as S
 from revwise.operators.stats import pooled_ttest
-from revwise.plans.common import LINES_CTE
+from revwise.plans.common import LINES_CTE, load_series
 from revwise.sources import tables
 
 
@@ -233,7 +233,7 @@ FROM invoice_lines WHERE price BETWEEN 0 AND 2000
 
 def dense_daily_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gap-free daily revenue and views of every country and the total."""
-    return S.dense_daily_series(_lines(spark, sf_dir))
+    return load_series(spark, sf_dir).dense()
 
 
 DENSE_DAILY_SERIES_SQL = f"""

@@ -74,3 +74,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Reliably checkpoint a small aggregate that a plan reads more than once.
+
+    Spark would otherwise recompute it, scanning its input again, for every
+    branch that uses it. Use it only on results bounded by the key space
+    (days x countries, one row per period or country), never on line-sized
+    tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from revwise.models import moving_average as MA
+from revwise.operators import backtest as B
 from revwise.plans import forecasting as P
 
 CASES = [
@@ -73,3 +74,25 @@ def test_short_history_counts_missing_days_as_zero(spark):
         "series_id", F.lit("2019-01-02").cast("date").alias("as_of"))
     first = MA.forecast_steps(daily, origins).where("step = 1").collect()[0].forecast
     assert first == pytest.approx(4.0)
+
+
+def _dense_1_to_150(spark):
+    df = spark.range(150).select(F.lit("s").alias("series_id"),
+                                 F.date_add(F.lit("2019-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+                                 (F.col("id") + 1).cast("decimal(28,2)").alias("revenue"))
+    return df, F.lit("2019-05-30").cast("date")
+
+
+def test_thirty_day_buckets_of_one_to_150(spark):
+    dense, end = _dense_1_to_150(spark)
+    rows = B.thirty_day_buckets(dense, end).orderBy("bucket_start").collect()
+    assert [float(r.revenue) for r in rows] == [465.0, 1365.0]
+
+
+def test_moving_average_backtest_of_one_to_150(spark):
+    dense, end = _dense_1_to_150(spark)
+    folds = B.fold_origins(B.backtest_blocks(dense, end))
+    scored = B.score_folds(folds, MA.forecast_totals(dense, folds)).orderBy("fold_start").collect()
+    assert [r.actual for r in scored] == [2265.0, 3165.0, 4065.0]
+    assert [round(r.forecast, 4) for r in scored] == [1759.2222, 2659.2222, 3559.2222]
+    assert round(scored[0].mae, 4) == 505.7778

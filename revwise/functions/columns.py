@@ -73,3 +73,9 @@ def money_sum(col: str | Column = "price") -> Column:
 def count_sum(col: str | Column = "times_viewed") -> Column:
     """Sum of counts; nulls skipped, 0 when nothing is left."""
     return F.coalesce(F.sum(_c(col)), F.lit(0)).cast("bigint")
+
+
+def duration_text(seconds: str | Column) -> Column:
+    """Seconds as ``HHH:MM:SS`` text, hours zero-padded to three digits."""
+    total = F.floor(_c(seconds)).cast("bigint")
+    return F.format_string("%03d:%02d:%02d", F.floor(total / 3600), F.floor(total % 3600 / 60), total % 60)

@@ -143,3 +143,37 @@ def test_refresh_twice_equals_once(spark, sf_small, scratch):
     twice = spark_rows(P.refresh_series(spark, lines, recs, f"{scratch}/r", "b1"))
     assert sorted(once) == sorted(twice)
     assert F is not None
+
+
+def test_reads_json_arrays_and_json_lines_from_a_folder(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "arrived")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        json.dump([CANON, CANON], fh)
+    with open(os.path.join(folder, "b.JSON"), "w") as fh:
+        fh.write(json.dumps(ALIASED) + "\n" + json.dumps(CANON) + "\n")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an invoice file")
+    recs = RC.read_invoice_files(spark, folder)
+    got = sorted((r.file_name, r.record_no) for r in recs.collect())
+    assert got == [("a.json", 0), ("a.json", 1), ("b.JSON", 0), ("b.JSON", 1)]
+    lines, failed, bad = RC.conform_by_key(recs)
+    assert lines.count() == 4 and failed.count() == 0 and bad.count() == 0
+
+
+def test_empty_folder_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        RC.read_invoice_files(spark, scratch)
+
+
+def test_duration_text_and_json_log_rows(spark, scratch):
+    from revwise.functions.columns import duration_text
+    from revwise.sources import runlog
+    row = spark.range(1).select(duration_text(F.lit(3725.9)).alias("d")).collect()[0]
+    assert row.d == "001:02:05"
+    trained = spark.createDataFrame([("Nigeria", "2020-01-02", 2.55)], "country string, d string, rt double")
+    runlog.append_train_log(trained, scratch, country=F.col("country"), entry_date=F.col("d"),
+                            model_version="0.1", runtime=F.col("rt"), train_mae=F.lit(100.0))
+    text = runlog.log_rows_json(spark, scratch, runlog.TRAIN_LOG, limit=1).collect()[0].json
+    assert json.loads(text)["country"] == "Nigeria" and "unique_id" not in json.loads(text)

@@ -60,8 +60,8 @@ def materialized_series(spark: SparkSession, lines: DataFrame, path: str) -> Ser
     then read two small tables instead of recomputing from the lines.
     """
     s = series_of(lines)
-    s.daily.write.mode("overwrite").parquet(f"{path}/daily")
-    s.countries().write.mode("overwrite").parquet(f"{path}/countries")
+    s.daily.write.parquet(f"{path}/daily")
+    s.countries().write.parquet(f"{path}/countries")
     daily = spark.read.parquet(f"{path}/daily")
     lo, hi = S.calendar_bounds(daily)
     return Series(lines, daily, lo, hi, known=spark.read.parquet(f"{path}/countries"))

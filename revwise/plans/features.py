@@ -23,8 +23,8 @@ COLLECTION_COLUMNS = ("series_id", "date", "purchases", "unique_invoices", "uniq
 
 def stored_collection(spark: SparkSession, lines: DataFrame, path: str, rebuild: bool = False) -> DataFrame:
     """The guidance collection at ``path``, built and written first when needed."""
-    ST.series_collection(spark, path, lambda: FT.series_collection(lines), rebuild=rebuild)
-    return spark.read.schema(COLLECTION_SCHEMA).parquet(path).select(*COLLECTION_COLUMNS)
+    folder = ST.series_collection(spark, path, lambda: FT.series_collection(lines), rebuild=rebuild)
+    return spark.read.schema(COLLECTION_SCHEMA).parquet(folder).select(*COLLECTION_COLUMNS)
 
 
 def _collection(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def answer_requests_moving_average(spark: SparkSession, sf_dir: str) -> DataFram
     s = load_series(spark, sf_dir)
     out_dir = work_dir(spark, "answer_requests_moving_average")
     start = time.perf_counter()
-    ma_answers(resolved_requests(spark, sf_dir, s), s).write.mode("overwrite").parquet(
+    ma_answers(resolved_requests(spark, sf_dir, s), s).write.parquet(
         f"{out_dir}/answers")
     runtime = time.perf_counter() - start
     answers = spark.read.parquet(f"{out_dir}/answers")

@@ -121,7 +121,7 @@ def answer_requests_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("forecast_sum").cast("bigint").alias("forecast_total"),
         F.col("train_mae").alias("prediction_error"),
         F.when(F.col("train_mae").isNotNull(), F.lit(IN_SAMPLE_MAE)).alias("error_kind"))
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    answers.write.parquet(f"{out_dir}/answers")
     runtime = time.perf_counter() - start
     written = spark.read.parquet(f"{out_dir}/answers")
     runlog.append_predict_log(written.where(F.col("status") == OK), f"{out_dir}/logs",
@@ -142,7 +142,7 @@ def fit_pooled_boosted_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     gbt = GBTRegressor(labelCol="target", featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.5,
                        minInstancesPerNode=200, featureSubsetStrategy="0.3", seed=42)
     model = gbt.fit(rows)
-    model.write().overwrite().save(f"{work_dir(spark, 'fit_pooled_boosted_lags')}/model")
+    model.write().save(f"{work_dir(spark, 'fit_pooled_boosted_lags')}/model")
     return model.transform(rows).select("series_id", "date", "target", "prediction")
 
 
@@ -244,7 +244,7 @@ def predict_forest_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     answers = reqs.join(preds, "request_id", "left").select(
         "request_id", "series_id", "as_of", "found", F.col("prediction").alias("forecast_total"),
         F.when(F.col("found"), F.lit(FOREST_VERSION)).alias("model_version"))
-    answers.write.mode("overwrite").parquet(f"{root}/answers")
+    answers.write.parquet(f"{root}/answers")
     written = spark.read.parquet(f"{root}/answers")
     runlog.append_predict_log(written.where("found"), f"{root}/logs", forecast=F.col("forecast_total"),
                               country=F.col("series_id"), entry_date=F.col("as_of"),
@@ -262,7 +262,7 @@ def pooled_forest_all_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     split = FT.split_rows(rows, 0.25, seed=42)
     data = rows.join(split, ["series_id", "date"])
     model = FR.pooled_pipeline().fit(data.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{work_dir(spark, 'pooled_forest_all_series')}/model")
+    model.write().save(f"{work_dir(spark, 'pooled_forest_all_series')}/model")
     scored = model.transform(data.where(F.col("split") == "test"))
     err = F.col("prediction") - F.col("y")
     per_series = scored.groupBy("series_id").agg(

@@ -109,19 +109,24 @@ def feature_matrix(collection: DataFrame, tail_days: int = 30) -> DataFrame:
     return kept.withColumn("_r", F.row_number().over(last_first)).where(F.col("_r") > tail_days).drop("_r")
 
 
-def lag_matrix(dense: DataFrame, hi: Column, n_lags: int = 5, value_col: str = "revenue") -> DataFrame:
+def lag_matrix(dense: DataFrame, hi: Column, n_lags: int = 5, value_col: str = "revenue",
+               extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the previous ``n_lags`` values predicting the next, plus one scoring row.
 
-    The scoring row of each series is dated ``hi`` + 1, holds the last
-    ``n_lags`` values and a null target.
+    ``lags`` runs oldest day first; with ``extra_cols`` each day contributes
+    ``value_col`` and then every extra column, flattened day by day. The
+    target is ``value_col`` on the row's day. The scoring row of each series
+    is dated ``hi`` + 1, holds the last ``n_lags`` days and a null target.
     """
+    cols = (value_col, *extra_cols)
     keys = dense.select("series_id").distinct()
     scoring = keys.select("series_id", F.date_add(hi, 1).alias("date"),
-                          F.lit(None).cast("double").alias("v"))
-    rows = dense.select("series_id", "date", F.col(value_col).cast("double").alias("v")).unionByName(scoring)
+                          *[F.lit(None).cast("double").alias(f"_v{i}") for i in range(len(cols))])
+    rows = dense.select("series_id", "date", *[F.col(c).cast("double").alias(f"_v{i}")
+                                               for i, c in enumerate(cols)]).unionByName(scoring)
     w = Window.partitionBy("series_id").orderBy("date")
-    lags = F.array(*[F.lag("v", k).over(w) for k in range(n_lags, 0, -1)])
-    out = rows.select("series_id", "date", lags.alias("lags"), F.col("v").alias("target"),
+    lags = F.array(*[F.lag(f"_v{i}", k).over(w) for k in range(n_lags, 0, -1) for i in range(len(cols))])
+    out = rows.select("series_id", "date", lags.alias("lags"), F.col("_v0").alias("target"),
                       F.row_number().over(w).alias("_r"))
     return out.where(F.col("_r") > n_lags).drop("_r")
 

@@ -89,3 +89,13 @@ def test_standardized_columns_have_mean_zero(spark, sf_mid):
     for r in stats:
         for c in FT.FEATURES:
             assert abs(r[c]) < 1e-9
+
+
+def test_lags_of_several_columns_flatten_day_by_day(spark):
+    dense = spark.range(7).select(F.lit("s").alias("series_id"),
+                                  F.date_add(F.lit("2019-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+                                  (F.col("id") + 1).cast("double").alias("revenue"),
+                                  ((F.col("id") + 1) * 10).cast("bigint").alias("views"))
+    rows = FT.lag_matrix(dense, F.lit("2019-01-07").cast("date"), n_lags=2, extra_cols=("views",))
+    first = rows.orderBy("date").collect()[0]
+    assert list(first.lags) == [1.0, 10.0, 2.0, 20.0] and first.target == 3.0

@@ -25,7 +25,7 @@ from revwise.operators.requests import OK
 from revwise.plans.common import Series, load_series
 from revwise.plans.features import request_feature_rows
 from revwise.plans.forecasting import last_day_origins, resolved_requests
-from revwise.session import work_dir
+from revwise.session import single_threaded_workers, work_dir
 from revwise.sources import models as MS
 from revwise.sources import runlog
 
@@ -62,6 +62,7 @@ def _grouped(histories: DataFrame, fn, schema: str) -> DataFrame:
     an explicit hash repartition by the group key keeps them spread over every
     core, and the grouping reuses that partitioning without another shuffle.
     """
+    single_threaded_workers(histories.sparkSession)
     spread = histories.repartition(fit_partitions(histories), "series_id", "as_of")
     return spread.groupBy("series_id", "as_of").applyInPandas(fn, schema)
 
@@ -201,6 +202,7 @@ def tune_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each guidance series' forest criterion and tree count by five-fold CV R squared."""
     rows = FR.with_folds(_forest_rows(spark, sf_dir))
     rows = rows.repartition(fit_partitions(rows), "series_id")
+    single_threaded_workers(spark)
     return rows.groupBy("series_id").applyInPandas(FR.grouped_tune(), FR.TUNE_SCHEMA)
 
 
@@ -210,6 +212,7 @@ def train_forests(spark: SparkSession, rows: DataFrame, root: str, version: str
     split = FT.split_rows(rows, 0.25, seed=42)
     prepared = FR.with_folds(rows.join(split, ["series_id", "date"]))
     prepared = prepared.repartition(fit_partitions(prepared), "series_id")
+    single_threaded_workers(spark)
     trained = prepared.groupBy("series_id").applyInPandas(FR.grouped_train(), FR.TRAIN_SCHEMA)
     MS.save_model_rows(trained, f"{root}/models", "forest", version, is_test)
     saved = MS.load_model_rows(spark, f"{root}/models", "forest", version, is_test)

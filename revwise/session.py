@@ -86,3 +86,21 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Thread-pool settings of the numeric libraries inside Python workers.
+SINGLE_THREAD_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
+
+
+def single_threaded_workers(spark: SparkSession) -> None:
+    """Run the numeric libraries of Python workers on one thread each.
+
+    Grouped fits already use every core, one task per core; letting each
+    task's linear algebra start its own thread pool oversubscribes the cores
+    and roughly doubles the fit time. Workers take their environment from
+    the Spark context when a Python function is created, so this applies to
+    the functions built after the call. Settings already present are kept.
+    """
+    env = spark.sparkContext.environment
+    for key, value in SINGLE_THREAD_ENV.items():
+        env.setdefault(key, value)

@@ -31,7 +31,6 @@ from revwise.sources import runlog
 
 BOOSTED_VERSION = "1.1"
 FOREST_VERSION = "rf-0.1"
-ARIMA_VERSION = "arima-1.0"
 IN_SAMPLE_MAE = "in_sample_mae"
 
 

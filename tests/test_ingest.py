@@ -177,3 +177,14 @@ def test_duration_text_and_json_log_rows(spark, scratch):
                             model_version="0.1", runtime=F.col("rt"), train_mae=F.lit(100.0))
     text = runlog.log_rows_json(spark, scratch, runlog.TRAIN_LOG, limit=1).collect()[0].json
     assert json.loads(text)["country"] == "Nigeria" and "unique_id" not in json.loads(text)
+
+
+def test_ingest_writes_lines_and_date_quarantine_once(spark, scratch):
+    sept31 = dict(CANON, month=9, day=31)
+    recs = _records(spark, {"a.json": [CANON, sept31, CANON], "c.json": [dict(CANON, note="x")]})
+    lines = P.ingest_files(spark, recs, f"{scratch}/ingest")
+    assert sorted(r.record_no for r in lines.collect()) == [0, 2]
+    bad = P.quarantined_records(spark, f"{scratch}/ingest").collect()
+    assert [(r.file_name, r.record_no, r.reason) for r in bad] == [("a.json", 1, "invalid_date")]
+    failed = spark.read.parquet(f"{scratch}/ingest/quarantine/files").collect()
+    assert [(r.file_name, r.extra_keys) for r in failed] == [("c.json", ["note"])]

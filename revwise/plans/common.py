@@ -67,7 +67,7 @@ def materialized_series(spark: SparkSession, lines: DataFrame, path: str) -> Ser
     return Series(lines, daily, lo, hi, known=spark.read.parquet(f"{path}/countries"))
 
 
-# DuckDB SQL fragments shared by the reference queries below: dated lines,
+# DuckDB SQL fragments shared by the jobs' SQL statements: dated lines,
 # sparse daily series with ``all`` and the calendar bounds.
 LINES_CTE = """
 lines AS (

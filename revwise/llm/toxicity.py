@@ -10,14 +10,15 @@ toxic texts among labelled documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from revwise.llm.words import PUNCTUATION, chunks, mix, text_shingles, utf8, word_hashes, word_spans
 
@@ -190,19 +191,15 @@ def _marks(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> pd.DataFram
             .where(F.col("gain") > np.log(1e5)).select("feature", ((F.col("toxic") + 4 * share) / (F.col("n") + 4)).alias("share")).toPandas())
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
-    """Score every text of ``docs`` (doc_id, text) after learning from ``labels`` (doc_id, toxic).
+def learn_scores(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Callable[[str], Column]:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); returns a function from a text column to scores.
 
-    Returns doc_id, held_out, score (0 to 1) and predicted (1 from 0.7). Documents
-    whose crc32(doc_id) modulo 3 is 1 are held out: their labels are never used. At
-    most ``labelled_rows`` other labels are used, chosen by a hash of doc_id. A null
-    or empty text scores lowest. Labels that are null, or of documents that do not
-    exist, are ignored; of repeated labels the highest counts. Without any toxic
-    label all texts score 0.
+    At most ``labelled_rows`` labels are used, chosen by a hash of doc_id. Labels that
+    are null, or of documents that do not exist, are ignored; of repeated labels the
+    highest counts. Without any toxic label all texts score 0.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = docs.select("doc_id", "text")
-    used = (labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    used = (labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
     used = docs.sparkSession.createDataFrame(used.toPandas(), "doc_id long, toxic int")
     used = _one_of_each_group(docs, used)
@@ -210,11 +207,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled_rows: int = LAB
     marks = _marks(docs, used, model).sort_values("feature")
     shared = docs.sparkSession.sparkContext.broadcast((model, marks["feature"].to_numpy(np.int64), marks["share"].to_numpy(float)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(DoubleType())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, known, shares = shared.value
         restorer = Restorer(model)
-        for batch in batches:
-            for part in chunks(batch):
+        for texts in batches:
+            scores = [np.zeros(0)]
+            for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"])):
                 rows, hashes = _features(part.column("text"), restorer)
                 hashes = hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -222,11 +221,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled_rows: int = LAB
                 found = np.unique(np.stack([rows[hit], at[hit]]), axis=1)
                 clean = np.zeros(part.num_rows)
                 np.add.at(clean, found[0], np.log1p(-shares[found[1]]))
-                scores = 1 - np.exp(clean)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+                scores.append(1 - np.exp(clean))
+            yield pa.array(np.concatenate(scores))
+
+    return score
 
-    return docs.mapInArrow(score, "doc_id long, score double").select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """Score every text of ``docs`` (doc_id, text) after learning from ``labels`` (doc_id, toxic).
+
+    Returns doc_id, held_out, score (0 to 1) and predicted (1 from 0.7), one row per
+    row of ``docs``. Documents whose crc32(doc_id) modulo 3 is 1 are held out: their
+    labels are never used. A null or empty text scores lowest.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    score = learn_scores(docs, labels.where(~held_out), labelled_rows)
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ registers of a band become candidates, the joint likelihood of their registers
 estimates their similarity, and the full shingle sets confirm each link.
 
 Identical sets are one node from the start, so exact copies never form pairs.
-Within a band, every node is first compared with the smallest one. Only bands that
-still hold several components afterwards are compared node by node, in tiles.
+Within a band, every node is first compared with the smallest one. Where a band still
+holds several components, each node proposes its most similar partner in another
+component, at first among a random few hundred. Nodes that are then still outside the
+band's largest component meet all others, until every possible partner was proposed.
+Groups of thousands so join without all their pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ BANDS, BAND_SIZE = 25, 4
 REGISTERS = BANDS * BAND_SIZE
 BASE, RATE, TOP = 1.001, 20.0, 32767
 TILE = 512
+# Rounds of comparisons within bands: partners proposed for each node, and whether it meets all nodes or only one tile.
+ROUNDS = ((1, False), (1, False), (8, True), (TILE, True))
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -46,7 +51,7 @@ def likely_similarity(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.nda
     """Most likely Jaccard similarity of pairs of sets, from their registers (one row each) and sizes."""
     above, below = (x > y).sum(axis=1)[:, None], (x < y).sum(axis=1)[:, None]
     share = (n_x / (n_x + n_y))[:, None]
-    grid = np.linspace(0, 1, 101)[None, :] * np.minimum(share / (1 - share), (1 - share) / share)
+    grid = np.linspace(0, 1, 51)[None, :] * np.minimum(share / (1 - share), (1 - share) / share)
 
     def chance(part):
         return -np.log1p(-np.clip(part, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -58,13 +63,13 @@ def likely_similarity(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.nda
 
 
 def worth_checking(x, y, n_x, n_y, percent: int) -> np.ndarray:
-    """Pairs whose estimate is less than six standard errors below the threshold."""
+    """Pairs whose estimate is less than five standard errors below the threshold."""
     level = percent / 100
     fits = np.minimum(n_x, n_y) * 100 >= percent * np.maximum(n_x, n_y)
     found = np.zeros(len(fits), bool)
     if fits.any():
         estimate = likely_similarity(x[fits], y[fits], n_x[fits], n_y[fits])
-        found[fits] = estimate >= level - 6 * np.sqrt(level * (1 - level) / REGISTERS)
+        found[fits] = estimate >= level - 5 * np.sqrt(level * (1 - level) / REGISTERS)
     return found
 
 
@@ -126,31 +131,53 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(keep, "a long, b long")
 
 
-def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of different components in bands where comparing with the smallest node left several."""
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right = tile[tile["of_row"]], tile[~tile["of_row"]]
-        y, n_y = np.stack(right["registers"]) if len(right) else None, right["n_shingles"].to_numpy()
+def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, most: int, complete: bool, salt: int) -> DataFrame:
+    """Likely pairs of different components within bands, the ``most`` closest for each node of a tile.
+
+    Column more tells whether the node had further ones.
+    """
+    # Far fewer registers agree than at the threshold, where about ``percent`` of them do.
+    least = REGISTERS * (2 * percent / 100 - 1)
+
+    def compare(tiles: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.stack(tiles["registers"])
+        node, root, n, band, of_row = (tiles[c].to_numpy() for c in ("node", "root", "n_shingles", "band", "of_row"))
+        order = np.argsort(band, kind="stable")
         found = []
-        for node, root, x, n_x in zip(left["node"], left["root"], left["registers"], left["n_shingles"], strict=True):
-            other = (right["root"].to_numpy() != root) & (right["node"].to_numpy() != node)
-            if other.any():
-                kept = worth_checking(np.broadcast_to(x, y[other].shape), y[other],
-                                      np.full(other.sum(), n_x), n_y[other], percent)
-                found += [(min(node, b), max(node, b)) for b in right["node"].to_numpy()[other][kept]]
-        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+        for tile in np.split(order, np.flatnonzero(np.diff(band[order])) + 1):
+            right = tile[~of_row[tile]] if complete else tile
+            y = sketches[right]
+            for i in tile[of_row[tile]]:
+                agree = (y == sketches[i]).sum(axis=1)
+                possible = np.flatnonzero((agree >= least) & (root[right] != root[i]))
+                closest = right[possible[np.argsort(-agree[possible], kind="stable")[:most]]]
+                if len(closest):
+                    kept = worth_checking(np.broadcast_to(sketches[i], (len(closest), REGISTERS)), sketches[closest],
+                                          np.full(len(closest), n[i]), n[closest], percent)
+                    found += [(min(node[i], b), max(node[i], b), len(possible) > most) for b in node[closest[kept]]]
+        return pd.DataFrame(found, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
 
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = (members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-             .where("low < high and n > 2").select("band", F.ceil(F.col("n") / TILE).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("node", F.lit(3)), F.col("parts")).cast("int")
-    rows = members.join(mixed, "band").join(nodes, "node").withColumn("part", part)
-    as_row = rows.select("*", F.explode(F.sequence("part", F.col("parts") - 1)).alias("column"), F.lit(True).alias("of_row"))
-    as_column = (rows.withColumnRenamed("part", "column")
-                 .select("*", F.explode(F.sequence(F.lit(0), "column")).alias("part"), F.lit(False).alias("of_row")))
-    columns = ["band", "part", "column", "of_row", "node", "root", "n_shingles", "registers"]
-    return (as_row.select(columns).union(as_column.select(columns))
-            .groupBy("band", "part", "column").applyInPandas(compare, "a long, b long").distinct())
+    mixed = (members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                         F.mode("root").alias("main"))
+             .where("low < high and n > 2").select("band", "main", F.ceil(F.col("n") / TILE).cast("int").alias("parts")))
+    rows = (members.join(mixed, "band").join(nodes, "node")
+            .withColumn("part", F.pmod(F.xxhash64("node", F.lit(salt)), F.col("parts")).cast("int")))
+    columns = ["band", "parts", "part", "column", "of_row", "node", "root", "n_shingles", "registers"]
+    if complete:
+        outside = rows.where("root != main")
+        wanted = outside.select("band", "part").distinct()
+        every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        as_row = outside.select("*", every.alias("column"), F.lit(True).alias("of_row"))
+        as_column = rows.withColumnRenamed("part", "column").join(wanted, "band").withColumn("of_row", F.lit(False))
+        rows = as_row.select(columns).union(as_column.select(columns))
+    else:
+        rows = rows.select("*", F.col("part").alias("column"), F.lit(True).alias("of_row")).select(columns)
+    # Small bands share a call, as there are many; each is still compared on its own.
+    calls = 8 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    call = F.when(F.col("parts") == 1, F.pmod("band", F.lit(calls))).otherwise(F.col("band"))
+    return (rows.withColumn("call", call).groupBy("call", "part", "column").applyInPandas(compare, "a long, b long, more boolean")
+            .groupBy("a", "b").agg(F.max("more").alias("more")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,10 +207,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(_shingle_sets(docs, source, words).dropDuplicates(["node"]), "sets")
     links = stored(_confirmed(pairs, sets, percent), "confirmed")
     roots = connected_components(links)
-    more = _remaining(members.select("band", "node"), roots, nodes, percent).join(pairs, ["a", "b"], "left_anti")
-    more = stored(_confirmed(more, sets, percent), "confirmed")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    for salt, (most, complete) in enumerate(ROUNDS):
+        proposed = stored(_remaining(members.select("band", "node"), roots, nodes, percent, most, complete, salt), "pairs")
+        new = proposed.select("a", "b").join(pairs, ["a", "b"], "left_anti")
+        confirmed = stored(_confirmed(new, sets, percent), "confirmed")
+        if not confirmed.isEmpty():
+            links = links.union(confirmed)
+            roots = connected_components(links)
+        if complete and proposed.where("more").isEmpty():
+            break
+        pairs = pairs.union(proposed.select("a", "b"))
     rows = (rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))

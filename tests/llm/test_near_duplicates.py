@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from revwise.llm import near_duplicates as near_duplicates_module
 from revwise.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, root string"
@@ -51,3 +52,11 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted(map(str, map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())))
     assert got == sorted(map(str, [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (None, 1, None, True), (7, 0, 7, True)]))
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_groups_of_loose_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "TILE", 40)
+    monkeypatch.setattr(near_duplicates_module, "ROUNDS", ((1, False), (2, True), (40, True)))
+    rows = [(i, t, "", "") for i, t in enumerate([*variants(50, 70, 7), *variants(51, 60, 12)])]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=85).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 3, 85)

@@ -82,15 +82,34 @@ def focus_vs_rest(lines: DataFrame, focus: str | Column | None = None) -> DataFr
     return two.select("group", "revenue", "views", share.alias("share_pct"))
 
 
-def monthly_country_pivot(lines: DataFrame, countries: list[str]) -> DataFrame:
+def distinct_names(countries: list[str | None], taken: tuple[str, ...] = ("month_end",)) -> list[str]:
+    """A column name for each country: its own text, numbered where another differs only by case."""
+    names, used = [], {name.lower() for name in taken}
+    for country in countries:
+        base = name = "null" if country is None else country
+        number = 1
+        while name.lower() in used:
+            number += 1
+            name = f"{base} ({number})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def monthly_country_pivot(lines: DataFrame, countries: list[str | None]) -> DataFrame:
     """Month end x country matrix of revenue; null where a cell has no lines.
 
     ``countries`` lists the pivot columns (the distinct countries, bounded by
     the country list); the cells come from one aggregation per (month, country).
+    Spark compares column names without regard to case, so of ``Germany`` and
+    ``germany`` the later one in the list is named ``germany (2)``.
     """
     cells = (lines.select(F.last_day(line_date()).alias("month_end"), "country", "price")
              .groupBy("month_end", "country").agg(money_sum("price").alias("revenue")))
-    return cells.groupBy("month_end").pivot("country", countries).agg(F.first("revenue"))
+    names = distinct_names(countries)
+    return cells.groupBy("month_end").agg(*(
+        F.max(F.when(F.col("country").eqNullSafe(F.lit(country)), F.col("revenue"))).alias(name)
+        for country, name in zip(countries, names, strict=True)))
 
 
 def _periods(lines: DataFrame, label: Column) -> tuple[DataFrame, Column, Column]:

@@ -91,42 +91,36 @@ def dense_daily_series(lines: DataFrame) -> DataFrame:
 def daily_activity(lines: DataFrame, period: str = "date") -> DataFrame:
     """Purchases, distinct invoices and streams, views and revenue per series and day.
 
-    Distinct counts are taken in two levels. The lines are first reduced to
-    their distinct (country, day, invoice) and (country, day, stream) sets,
-    with map-side partial deduplication on keys that spread a hot country
-    over many partitions; each country's count is the size of its set, and
-    ``all`` counts distinct values of the union of those sets, never a sum
-    over countries. Purchases, views and revenue are plain sums per (country,
-    day), re-added for ``all``.
+    The lines are read once: each gives a row for its invoice and one for its
+    stream, and these are summed per (country, period, value) with map-side
+    partial aggregation, on keys that spread a hot country over many
+    partitions. The much smaller sums then count twice, for their country and
+    for ``all``, where equal values of different countries meet again before
+    they are counted.
 
     ``period`` is ``date`` for daily rows or ``year_month`` for monthly rows.
     """
     base = with_date(lines)
     if period == "year_month":
         base = base.withColumn("year_month", year_month("date"))
-    base = base.select(F.col("country"), F.col(period), clean_invoice().alias("clean_invoice"),
-                       "stream_id", "times_viewed", "price")
-
-    def distinct_count(col: str, name: str) -> DataFrame:
-        sets = base.select("country", period, col).where(F.col(col).isNotNull()).distinct()
-        per_country = sets.groupBy(F.col("country").alias("series_id"), period).agg(
-            F.count(F.lit(1)).alias(name))
-        total = (sets.select(period, col).distinct().groupBy(period).agg(F.count(F.lit(1)).alias(name))
-                 .select(F.lit(ALL_SERIES).alias("series_id"), period, name))
-        return per_country.unionByName(total)
-
-    sums = base.groupBy(F.col("country").alias("series_id"), period).agg(
-        F.count(F.lit(1)).alias("purchases"), count_sum("times_viewed").alias("total_views"),
-        money_sum("price").alias("revenue"))
-    total = (sums.groupBy(period).agg(F.sum("purchases").alias("purchases"),
-                                      count_sum("total_views").alias("total_views"),
-                                      money_sum("revenue").alias("revenue"))
-             .select(F.lit(ALL_SERIES).alias("series_id"), period, "purchases", "total_views", "revenue"))
-    keys = ["series_id", period]
-    out = (sums.unionByName(total)
-           .join(distinct_count("clean_invoice", "unique_invoices"), keys, "left")
-           .join(distinct_count("stream_id", "unique_streams"), keys, "left"))
-    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("unique_invoices", "unique_streams")]
+    values = F.array(F.struct(F.lit("invoice").alias("kind"), clean_invoice().cast("string").alias("value")),
+                     F.struct(F.lit("stream").alias("kind"), F.col("stream_id").alias("value")))
+    keys = ["series_id", period, "kind", "value"]
+    sums = (base.select(F.col("country").alias("series_id"), period, F.explode(values).alias("item"), "times_viewed", "price")
+            .select("series_id", period, "item.*", "times_viewed", "price")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("purchases"), count_sum("times_viewed").alias("total_views"),
+                                money_sum("price").alias("revenue")))
+    both = sums.withColumn("series_id", F.explode(F.array("series_id", F.lit(ALL_SERIES))))
+    both = both.groupBy(*keys).agg(F.sum("purchases").alias("purchases"), count_sum("total_views").alias("total_views"),
+                                   money_sum("revenue").alias("revenue"))
+    # Every line has one stream row, so these alone add up to the totals.
+    own = [F.when(F.col("kind") == "stream", F.col(c)).alias(c) for c in ("purchases", "total_views", "revenue")]
+    out = (both.select(*keys, *own).groupBy("series_id", period)
+           .agg(F.sum("purchases").alias("purchases"), count_sum("total_views").alias("total_views"),
+                money_sum("revenue").alias("revenue"),
+                F.count(F.when(F.col("kind") == "invoice", F.col("value"))).alias("unique_invoices"),
+                F.count(F.when(F.col("kind") == "stream", F.col("value"))).alias("unique_streams")))
+    counts = ["unique_invoices", "unique_streams"]
     if period == "date":
         return out.select("series_id", "date", F.col("purchases").cast("bigint").alias("purchases"), *counts,
                           "total_views", year_month("date").alias("year_month"), "revenue")

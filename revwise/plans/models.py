@@ -27,7 +27,7 @@ from revwise.plans.features import request_feature_rows
 from revwise.plans.forecasting import last_day_origins, resolved_requests
 from revwise.session import materialize, single_threaded_workers, work_dir
 from revwise.sources import models as MS
-from revwise.sources import runlog
+from revwise.sources import runlog, tables
 
 BOOSTED_VERSION = "1.1"
 FOREST_VERSION = "rf-0.1"
@@ -195,8 +195,7 @@ def compare_models_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _forest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training feature rows, checkpointed: bounded by series x days and read
     by both sides of the split join and by the fits."""
-    s = load_series(spark, sf_dir)
-    return materialize(FT.feature_matrix(FT.series_collection(s.lines)))
+    return materialize(FT.feature_matrix(FT.series_collection(tables.invoice_lines(spark, sf_dir))))
 
 
 def tune_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:

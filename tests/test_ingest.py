@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +191,19 @@ def test_ingest_writes_lines_and_date_quarantine_once(spark, scratch):
     assert [(r.file_name, r.record_no, r.reason) for r in bad] == [("a.json", 1, "invalid_date")]
     failed = spark.read.parquet(f"{scratch}/ingest/quarantine/files").collect()
     assert [(r.file_name, r.extra_keys) for r in failed] == [("c.json", ["note"])]
+
+
+def test_an_interrupted_reset_keeps_the_store(spark, scratch):
+    days = spark.createDataFrame([(dt.date(2024, 1, d), "Norway", Decimal(d), d) for d in (1, 2, 3)],
+                                 "date date, country string, price decimal(28,2), times_viewed long")
+    ST.write_daily_store(days.where("times_viewed < 3"), f"{scratch}/store", reset=True)
+    os.makedirs(f"{scratch}/store/gen=000002/_temporary")  # as a reset leaves it when its job is stopped
+    assert ST.read_daily_store(spark, f"{scratch}/store")[0].count() == 2
+    ST.write_daily_store(days.where("times_viewed = 3"), f"{scratch}/store")
+    assert ST.read_daily_store(spark, f"{scratch}/store")[0].count() == 3
+
+
+def test_a_batch_whose_files_all_fail(spark, scratch):
+    records = spark.createDataFrame([("a.json", 0, '{"country": "Norway"}')], "file_name string, record_no long, record string")
+    assert P.ingest_files(spark, records, scratch).count() == 0
+    assert P.quarantined_records(spark, scratch).count() == 0

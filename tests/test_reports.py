@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from revwise.operators import reports as R
@@ -89,6 +90,23 @@ def test_pivot_has_no_february_and_null_cells(four_lines):
     assert rows[1]["Belgium"] is None
 
 
+def test_pivot_gives_every_country_a_column(spark, sf_small, scratch):
+    lines = spark.read.parquet(f"{sf_small}/invoice_lines.parquet")
+    more = lines.limit(1).select(*(F.lit("germany").alias(c) if c == "country" else F.col(c) for c in lines.columns))
+    lines.union(more).union(more.withColumn("country", F.lit("Germany"))).write.parquet(f"{scratch}/invoice_lines.parquet")
+    pivot = P.monthly_country_pivot(spark, scratch)
+    countries = spark.read.parquet(f"{scratch}/invoice_lines.parquet").select("country").distinct().count()
+    assert len({c.lower() for c in pivot.columns}) == len(pivot.columns) == countries + 1
+    assert {"Germany", "germany (2)"} <= set(pivot.columns)
+    pivot.write.parquet(f"{scratch}/pivot")
+
+
+def test_activity_reads_the_lines_once(spark, sf_small):
+    for job in (P.daily_activity, P.monthly_country_activity):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") <= 1
+
+
 def test_monthly_and_weekly_resamples(four_lines):
     monthly = {r.month_end: r.revenue for r in R.resample(four_lines, "monthly").collect()}
     assert monthly == {dt.date(2019, 1, 31): Decimal("2506.00"), dt.date(2019, 2, 28): Decimal("0.00"),

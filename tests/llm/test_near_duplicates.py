@@ -17,11 +17,11 @@ def brute_force(rows, words, percent):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(found[i:i + words]) for i in range(max(1, len(found) - words + 1))} if found else set())
     root = list(range(len(rows)))
+    links = [(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i])
+             if x and y and 100 * len(x & y) >= percent * len(x | y)]
     for _ in rows:
-        for i, x in enumerate(sets):
-            for j, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     least = {r: min(rows[i][0] for i in range(len(rows)) if root[i] == r) for r in root}
     return sorted((rows[i][0], len(sets[i]), least[root[i]], rows[i][0] == least[root[i]]) for i in range(len(rows)))
 

@@ -123,8 +123,11 @@ def fit_arma(y: np.ndarray, p: int, q: int, with_const: bool = True, max_iter: i
                     converged = True
                 break
             lam *= 10
-        if not improved or converged:
-            converged = True
+        if not improved:
+            # No step helps: an optimum only where the residuals are orthogonal to every derivative.
+            scale = np.sqrt(np.diag(jtj) * sse) + 1e-300
+            converged = bool(np.max(np.abs(grad) / scale) < 1e-4)
+        if converged or not improved:
             break
     if not converged:
         raise FitError("did not converge")
@@ -214,7 +217,7 @@ def _fit_with_fallback(y: np.ndarray) -> tuple[ArmaFit | None, str, bool]:
 
 FIT_SCHEMA = ("series_id string, as_of date, status string, arima_order string, used_fallback boolean, "
               "const double, const_se double, ar array<double>, ma array<double>, sigma2 double, n_obs bigint")
-FORECAST_SCHEMA = "series_id string, as_of date, step int, date date, forecast double"
+FORECAST_SCHEMA = "series_id string, as_of date, status string, step int, date date, forecast double"
 
 
 def grouped_fit():
@@ -238,20 +241,19 @@ def grouped_fit():
 def grouped_forecast(horizon: int = 30):
     """``applyInPandas`` function: ``horizon`` daily forecasts per (series_id, as_of) history.
 
-    A series whose fits both fail gets no rows; its status is in the fit table.
+    A series whose fits both fail gets one row with its status and no forecast.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
         y = pdf["revenue"].astype(float).to_numpy()
-        fit, _, _ = fit_with_fallback(y)
+        fit, status, _ = fit_with_fallback(y)
+        as_of = pdf["as_of"].iloc[0]
         if fit is None:
-            return pd.DataFrame({"series_id": pd.Series([], dtype=object), "as_of": pd.Series([], dtype=object),
-                                 "step": pd.Series([], dtype="int32"), "date": pd.Series([], dtype=object),
-                                 "forecast": pd.Series([], dtype="float64")})
+            return pd.DataFrame({"series_id": pdf["series_id"].iloc[:1].to_numpy(), "as_of": as_of, "status": status,
+                                 "step": pd.array([None], dtype="Int32"), "date": None, "forecast": np.nan})
         fc = forecast(y, fit, horizon)
-        as_of = pdf["as_of"].iloc[0]
         steps = np.arange(1, horizon + 1)
-        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "as_of": as_of,
+        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "as_of": as_of, "status": status,
                              "step": steps.astype("int32"),
                              "date": [as_of + pd.Timedelta(days=int(s)) for s in steps], "forecast": fc})
     return run

@@ -36,12 +36,13 @@ def guidance_series_ids(activity: DataFrame, k: int = 10) -> DataFrame:
     return top.unionByName(total)
 
 
-def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool = False) -> DataFrame:
+def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool = False, slugs: bool = True) -> DataFrame:
     """Daily activity of the guidance series on month-aligned calendars, zero-filled.
 
     A series runs from the first day of the month of its first line up to the
     day before the first day of the month of its last line (or through its
-    last line's month end with ``include_last_month``).
+    last line's month end with ``include_last_month``). Without ``slugs``,
+    series_id is the country exactly as stored.
     """
     # Bounded by series x days and read twice (top earners, calendar rows).
     activity = materialize(S.daily_activity(lines))
@@ -49,7 +50,7 @@ def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool =
     # At most k + 1 rows, so broadcasting the id table is bounded.
     picked = activity.join(F.broadcast(ids.withColumnRenamed("series_id", "_slug")),
                            activity["series_id"] == F.col("country"), "inner")
-    picked = picked.drop("series_id", "country").withColumnRenamed("_slug", "series_id")
+    picked = picked.withColumn("series_id", F.col("_slug" if slugs else "country")).drop("_slug", "country")
     spans = picked.groupBy("series_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     start = F.trunc("_lo", "month")
     stop = F.last_day("_hi") if include_last_month else F.date_sub(F.trunc("_hi", "month"), 1)

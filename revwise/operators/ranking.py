@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from revwise.session import ensure_checkpoint_dir
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... in the total order ``order``.
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", first: int = 1, kind: str = "int") -> DataFrame:
+    """``df`` with ``name`` = ``first``, ``first`` + 1, ... in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be deterministic.
@@ -33,7 +33,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     numbered = sorted_df.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, (F.col("_off") + local + 1).cast("int")).drop("_pid", "_mid", "_off")
+    return numbered.withColumn(name, (F.col("_off") + local + first).cast(kind)).drop("_pid", "_mid", "_off")
 
 
 def small_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

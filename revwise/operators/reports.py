@@ -65,7 +65,8 @@ def focus_vs_rest(lines: DataFrame, focus: str | Column | None = None) -> DataFr
     """The focus country (default: the top earner) against all other countries.
 
     ``share_pct`` is 100 x revenue / total, rounded half to even to one
-    decimal; null when the total is 0.
+    decimal; null when the total is 0. Both rows are there even when no other
+    country has lines; a table without lines gives none.
     """
     totals = materialize(country_totals(lines))
     if focus is None:
@@ -73,10 +74,15 @@ def focus_vs_rest(lines: DataFrame, focus: str | Column | None = None) -> DataFr
                      .select("country").scalar())
     else:
         focus_col = F.lit(focus) if isinstance(focus, str) else focus
-    grouped = totals.withColumn(
-        "group", F.when(F.col("country") == focus_col, F.col("country")).otherwise(F.lit(OTHER_COUNTRIES)))
-    two = grouped.groupBy("group").agg(money_sum("revenue").alias("revenue"),
-                                       count_sum("views").alias("views"))
+    marked = totals.withColumn("focus", focus_col).withColumn(
+        "own", F.coalesce(F.col("country") == F.col("focus"), F.lit(False)))
+
+    def side(name: Column, own: Column) -> Column:
+        return F.struct(name.alias("group"), money_sum(F.when(own, F.col("revenue"))).alias("revenue"),
+                        count_sum(F.when(own, F.col("views"))).alias("views"))
+
+    both = F.array(side(F.max("focus"), F.col("own")), side(F.lit(OTHER_COUNTRIES), ~F.col("own")))
+    two = marked.groupBy("focus").agg(both.alias("sides")).select(F.inline("sides"))
     total = totals.select(F.sum("revenue")).scalar()
     share = F.when(total != 0, F.bround(F.col("revenue").cast("double") * 100.0 / total.cast("double"), 1))
     return two.select("group", "revenue", "views", share.alias("share_pct"))
@@ -165,3 +171,13 @@ def weekly_country_revenue(lines: DataFrame) -> DataFrame:
 def price_within(lines: DataFrame, lo: float = 0, hi: float = 2000) -> DataFrame:
     """Lines priced within [lo, hi], both inclusive; null prices dropped."""
     return lines.where(F.col("price").between(F.lit(lo), F.lit(hi)))
+
+
+def lines_by_date(lines: DataFrame) -> DataFrame:
+    """All lines numbered from 0 in the order of their dates.
+
+    Lines of one date are ordered by a hash of all their columns, so that a busy
+    day spreads over several tasks of the sort.
+    """
+    dated = lines.select(line_date().alias("date"), *[c for c in lines.columns if c not in ("year", "month", "day")])
+    return global_row_number(dated, [F.asc("date"), F.xxhash64(*dated.columns)], "line_no", first=0, kind="long")

@@ -179,23 +179,23 @@ def request_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = load_series(spark, sf_dir)
     req = resolved_requests(spark, sf_dir, s)
     sid = F.when(F.col("series_id") == ALL_SERIES, F.lit(ALL_SERIES)).otherwise(country_slug("series_id"))
-    req = req.select("request_id", sid.alias("series_id"), "as_of", "status")
-    scoring = FT.scoring_features(FT.series_collection(s.lines)).drop("y")
+    req = req.select("request_id", "series_id", "as_of", "status")
+    scoring = FT.scoring_features(FT.series_collection(s.lines, slugs=False)).drop("y")
     found = scoring.withColumnRenamed("date", "as_of").withColumn("_hit", F.lit(True))
     out = req.join(found, ["series_id", "as_of"], "left")
     hit = (F.col("status") == OK) & F.col("_hit").isNotNull()
-    return out.select("request_id", "series_id", "as_of", hit.alias("found"),
+    return out.select("request_id", sid.alias("series_id"), "as_of", hit.alias("found"),
                       *[F.when(hit, F.col(c)).alias(c) for c in FT.FEATURES])
 
 
 REQUEST_FEATURE_ROWS_SQL = f"""
 WITH {LINES_CTE}, {REQUESTS_CTE}, {FEATURES_CTE},
 rq2 AS (
-  SELECT request_id, status, as_of,
+  SELECT request_id, status, as_of, series_id IN (SELECT country FROM ids) AS known,
          CASE WHEN series_id = 'all' THEN 'all' ELSE regexp_replace(lower(series_id), '\\s+', '_', 'g') END AS series_id
   FROM requests
 )
 SELECT r.request_id, r.series_id, r.as_of, (r.status = 'ok' AND f.series_id IS NOT NULL) AS found,
   {", ".join(f"CASE WHEN r.status = 'ok' AND f.series_id IS NOT NULL THEN f.{c} END AS {c}" for c in FT.FEATURES)}
-FROM rq2 r LEFT JOIN scoring f ON f.series_id = r.series_id AND f.date = r.as_of
+FROM rq2 r LEFT JOIN scoring f ON r.known AND f.series_id = r.series_id AND f.date = r.as_of
 """

@@ -9,10 +9,12 @@ folder of the session's shared checkpoint folder.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revwise.models import arima as AR
@@ -32,6 +34,7 @@ from revwise.sources import runlog, tables
 BOOSTED_VERSION = "1.1"
 FOREST_VERSION = "rf-0.1"
 IN_SAMPLE_MAE = "in_sample_mae"
+LAGS = 5
 
 
 def origin_histories(series: Series, origins: DataFrame) -> DataFrame:
@@ -131,6 +134,58 @@ def answer_requests_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written
 
 
+NO_MODEL = "no_model"
+
+
+def weekly_origins(series: Series) -> DataFrame:
+    """(series_id, as_of) of every series and each Sunday with at least one lag row before it."""
+    first = F.next_day(F.date_add(series.lo, LAGS - 1), "Sun")
+    sundays = F.when(first <= series.hi, F.sequence(first, series.hi, F.expr("INTERVAL 7 DAYS")))
+    return series.daily.select("series_id").distinct().select("series_id", F.explode(sundays).alias("as_of"))
+
+
+def saved_model_answers(resolved: DataFrame, series: Series, models: DataFrame) -> DataFrame:
+    """Answer resolved requests from saved models, without fitting anything.
+
+    ``models`` has series_id, as_of and model. An ok request takes its series'
+    newest model from its as-of date or before; without one its status is no_model.
+    """
+    origins = resolved.where(F.col("status") == OK).select("series_id", "as_of").distinct()
+    dates = models.select("series_id", F.col("as_of").alias("model_date"))
+    chosen = (origins.join(dates, "series_id").where("model_date <= as_of")
+              .groupBy("series_id", "as_of").agg(F.max("model_date").alias("model_date")))
+    days = chosen.select("series_id", "as_of", F.explode(F.sequence(F.date_sub("as_of", LAGS - 1), F.col("as_of"))).alias("date"))
+    recent = (days.join(series.daily.select("series_id", "date", "revenue"), ["series_id", "date"], "left")
+              .groupBy("series_id", "as_of")
+              .agg(F.sort_array(F.collect_list(F.struct("date", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))))
+                   ["revenue"].alias("recent")))
+    scored = (chosen.join(recent, ["series_id", "as_of"])
+              .join(models.select("series_id", F.col("as_of").alias("model_date"), "model"), ["series_id", "model_date"]))
+    totals = scored.groupBy("series_id", "model_date").applyInPandas(BT.saved_model_totals(), BT.TOTAL_SCHEMA)
+    answers = resolved.join(chosen.join(totals, ["series_id", "as_of"]), ["series_id", "as_of"], "left")
+    status = F.when((F.col("status") == OK) & F.col("model_date").isNull(), F.lit(NO_MODEL)).otherwise(F.col("status"))
+    answered = F.col("model_date").isNotNull()
+    return answers.select("request_id", status.alias("status"), F.when(answered, F.col("series_id")).alias("series_id"),
+                          F.when(answered, F.col("as_of")).alias("as_of"), "model_date",
+                          F.col("forecast_total").cast("bigint").alias("forecast_total"))
+
+
+def answer_requests_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save a boosted model per series and week, then answer every request from them and log it."""
+    s = load_series(spark, sf_dir)
+    root = work_dir(spark, "answer_requests_saved_models")
+    train_boosted(spark, s, weekly_origins(s), root)
+    models = MS.load_model_rows(spark, f"{root}/models", "boosted", BOOSTED_VERSION)
+    start = time.perf_counter()
+    answers = saved_model_answers(resolved_requests(spark, sf_dir, s), s, models)
+    answers.write.parquet(f"{root}/answers")
+    written = spark.read.parquet(f"{root}/answers")
+    runlog.append_predict_log(written.where(F.col("status") == OK), f"{root}/logs", forecast=F.col("forecast_total"),
+                              country=F.col("series_id"), entry_date=F.col("as_of"), model_version=BOOSTED_VERSION,
+                              runtime=time.perf_counter() - start)
+    return written
+
+
 def fit_pooled_boosted_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One Spark ML boosted-tree regressor over every series' five-lag rows.
 
@@ -167,29 +222,45 @@ def arima_standard_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_arima(spark, sf_dir).select("series_id", "as_of", "status", "arima_order", "const", "const_se")
 
 
-def compare_models_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Moving-average, boosted-tree and ARIMA 30-day totals from three origins per series.
+def boosted_totals(series: Series, origins: DataFrame) -> DataFrame:
+    """Boosted-tree 30-day total of every origin."""
+    return boosted_paths(series, origins).groupBy("series_id", "as_of").agg(F.sum("forecast").alias("forecast_total"))
+
+
+def arima_totals(series: Series, origins: DataFrame) -> DataFrame:
+    """ARIMA 30-day total of every origin; null where no fit succeeded."""
+    paths = _grouped(origin_histories(series, origins), AR.grouped_forecast(), AR.FORECAST_SCHEMA)
+    return paths.groupBy("series_id", "as_of").agg(F.sum("forecast").alias("forecast_total"))
+
+
+def moving_average_totals(series: Series, origins: DataFrame) -> DataFrame:
+    """Moving-average 30-day total of every origin."""
+    return MA.forecast_totals(series.daily, origins)
+
+
+BACKTESTED = {"moving_average": moving_average_totals, "boosted_trees": boosted_totals, "arima": arima_totals}
 
-    One row per series, fold and model with the actual total, the forecast
-    total, the absolute error and the model's mean absolute error over the
-    series' three folds.
+
+def backtest_models(series: Series, models: dict[str, Callable[[Series, DataFrame], DataFrame]]) -> DataFrame:
+    """30-day totals of each named model from three origins per series, against actuals.
+
+    A model takes the series and their origins (series_id, as_of) and returns
+    series_id, as_of and forecast_total. The result has a row per series, fold and
+    model: forecast and abs_error are null where the model gave none, mae is its mean
+    absolute error over the series' other folds, and n_scored counts those.
     """
-    s = load_series(spark, sf_dir)
-    folds = B.fold_origins(B.backtest_blocks(s.dense(), s.hi))
-    ma = MA.forecast_totals(s.daily, folds).withColumn("model", F.lit("moving_average"))
-    histories = origin_histories(s, folds)
-    boosted = (_grouped(histories, BT.grouped_recursive_forecast(), BT.FORECAST_SCHEMA)
-               .groupBy("series_id", "as_of").agg(F.sum("forecast").alias("forecast_total"))
-               .withColumn("model", F.lit("boosted_trees")))
-    arima = (_grouped(histories, AR.grouped_forecast(), AR.FORECAST_SCHEMA)
-             .groupBy("series_id", "as_of").agg(F.sum("forecast").alias("forecast_total"))
-             .withColumn("model", F.lit("arima")))
-    totals = ma.unionByName(boosted).unionByName(arima)
-    scored = folds.join(totals, ["series_id", "as_of"], "left").select(
-        "series_id", "fold_start", "as_of", "model", "actual", F.col("forecast_total").alias("forecast"))
-    scored = scored.withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
-    mae = scored.groupBy("series_id", "model").agg(F.avg("abs_error").alias("mae"))
-    return scored.join(mae, ["series_id", "model"])
+    folds = B.fold_origins(B.backtest_blocks(series.dense(), series.hi))
+    scored = [folds.join(total(series, folds).select("series_id", "as_of", F.col("forecast_total").cast("double").alias("forecast")),
+                         ["series_id", "as_of"], "left").withColumn("model", F.lit(name)) for name, total in models.items()]
+    scored = reduce(DataFrame.unionByName, scored).withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
+    own = Window.partitionBy("series_id", "model")
+    return scored.select("series_id", "model", "fold_start", "as_of", "actual", "forecast", "abs_error",
+                         F.avg("abs_error").over(own).alias("mae"), F.count("abs_error").over(own).alias("n_scored"))
+
+
+def compare_models_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Moving-average, boosted-tree and ARIMA totals of every series and fold, with their errors."""
+    return backtest_models(load_series(spark, sf_dir), BACKTESTED)
 
 
 def _forest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

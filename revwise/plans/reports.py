@@ -115,6 +115,7 @@ focus AS (SELECT country FROM totals ORDER BY revenue DESC, country LIMIT 1),
 g AS (
   SELECT CASE WHEN country = (SELECT country FROM focus) THEN country ELSE 'other countries' END AS grp,
          revenue, views FROM totals
+  UNION ALL SELECT 'other countries', 0, 0 FROM focus
 )
 SELECT grp AS "group", CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue, CAST(sum(views) AS BIGINT) AS views,
        CASE WHEN (SELECT sum(revenue) FROM totals) <> 0 THEN
@@ -201,6 +202,12 @@ FROM k CROSS JOIN cal LEFT JOIN a ON a.country = k.country AND a.p = cal.p
 """
 
 
+def sort_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All invoice lines numbered by date, for exports that rely on position."""
+    return R.lines_by_date(_lines(spark, sf_dir)).select(
+        "line_no", "date", "country", "customer_id", "invoice", "price", "stream_id", "times_viewed", "file_name")
+
+
 def dated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line with its date, text labels, series slug and cleaned invoice."""
     lines = _lines(spark, sf_dir)

@@ -167,3 +167,17 @@ def test_top_streams_match_exact_ranking(spark, sf_mid):
     for r in top:
         assert abs(r.views - views[r.stream_id]) <= 0.01 * views[r.stream_id]
         assert views[r.stream_id] >= 0.99 * twentieth
+
+
+def test_focus_gives_two_rows_for_a_single_country(four_lines):
+    rows = {r.group: r for r in R.focus_vs_rest(four_lines.where("country = 'Belgium'")).collect()}
+    assert set(rows) == {"Belgium", "other countries"}
+    assert rows["other countries"].revenue == 0 and rows["other countries"].views == 0
+    assert R.focus_vs_rest(four_lines.where("false")).isEmpty()
+
+
+def test_lines_are_numbered_by_date(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/invoice_lines.parquet")
+    rows = P.sort_by_date(spark, sf_small).orderBy("line_no").select("line_no", "date").collect()
+    assert [r.line_no for r in rows] == list(range(lines.count()))
+    assert all(a.date <= b.date for a, b in zip(rows, rows[1:]))

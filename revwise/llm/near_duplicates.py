@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwise.llm.tables import connected_components, stored
+from revwise.llm.tables import connected_components, joined_components, stored
 from revwise.llm.words import chunks, mix, text_shingles
 
 BANDS, BAND_SIZE = 25, 4
@@ -205,15 +205,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     source = (rows.join(members.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("source")).select("node", "source.*"))
     sets = stored(_shingle_sets(docs, source, words).dropDuplicates(["node"]), "sets")
-    links = stored(_confirmed(pairs, sets, percent), "confirmed")
-    roots = connected_components(links)
+    roots = connected_components(_confirmed(pairs, sets, percent))
     for salt, (most, complete) in enumerate(ROUNDS):
         proposed = stored(_remaining(members.select("band", "node"), roots, nodes, percent, most, complete, salt), "pairs")
         new = proposed.select("a", "b").join(pairs, ["a", "b"], "left_anti")
         confirmed = stored(_confirmed(new, sets, percent), "confirmed")
         if not confirmed.isEmpty():
-            links = links.union(confirmed)
-            roots = connected_components(links)
+            roots = joined_components(roots, confirmed)
         if complete and proposed.where("more").isEmpty():
             break
         pairs = pairs.union(proposed.select("a", "b"))

@@ -49,3 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("link.*").where("a > b").distinct(), "links")
     return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .union(links.select("b", "b").distinct()))
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components ``roots``, as ``connected_components`` gives them, after further ``links``.
+
+    Only links between different components are followed, so few remain to be solved.
+    """
+    first = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    second = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+    between = (links.select("a", "b").join(first, "a", "left").join(second, "b", "left")
+               .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    merged = connected_components(between)
+    least = merged.select(F.col("node").alias("root"), F.col("root").alias("least"))
+    return stored(roots.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+                  .union(merged.join(roots.select("node"), "node", "left_anti").select("node", "root")), "components")

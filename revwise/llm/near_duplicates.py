@@ -7,10 +7,11 @@ registers of a band become candidates, the joint likelihood of their registers
 estimates their similarity, and the full shingle sets confirm each link.
 
 Identical sets are one node from the start, so exact copies never form pairs.
-Within a band, every node is first compared with the smallest one. Where a band still
-holds several components, each node proposes its most similar partner in another
-component, at first among a random few hundred. Nodes that are then still outside the
-band's largest component meet all others, until every possible partner was proposed.
+The smallest node of a band stands for it, and every node is first compared with the
+one that stands for most of its bands. Where a band still holds several components,
+each node proposes its most similar partner in another component, at first among a
+random few hundred. Nodes that are then still outside the band's largest component
+meet all others, until every possible partner was proposed.
 Groups of thousands so join without all their pairs.
 """
 
@@ -160,7 +161,7 @@ def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
                                          F.mode("root").alias("main"))
-             .where("low < high and n > 2").select("band", "main", F.ceil(F.col("n") / TILE).cast("int").alias("parts")))
+             .where("low < high").select("band", "main", F.ceil(F.col("n") / TILE).cast("int").alias("parts")))
     rows = (members.join(mixed, "band").join(nodes, "node")
             .withColumn("part", F.pmod(F.xxhash64("node", F.lit(salt)), F.col("parts")).cast("int")))
     columns = ["band", "parts", "part", "column", "of_row", "node", "root", "n_shingles", "registers"]
@@ -200,8 +201,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(shared, "band"), "members")
 
-    pairs = stored(_likely(members.where("low < node").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct(),
-                           nodes, percent), "pairs")
+    closest = (members.where("low < node").groupBy("node", "low").agg((-F.count("*")).alias("rank"))
+               .groupBy("node").agg(F.min(F.struct("rank", "low")).alias("closest")))
+    pairs = stored(_likely(closest.select(F.col("closest.low").alias("a"), F.col("node").alias("b")), nodes, percent), "pairs")
     source = (rows.join(members.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("source")).select("node", "source.*"))
     sets = stored(_shingle_sets(docs, source, words).dropDuplicates(["node"]), "sets")

@@ -74,7 +74,8 @@ def guess_bits(value: str) -> float:
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of every secret, by start and then in the order of ``KINDS``.
 
-    A guessed value is left out where a known pattern covers it.
+    A guessed value is left out where a known pattern covers all of it. Patterns stop at
+    signs that passwords may hold, so a value may also overlap a pattern's span and go on.
     """
     found = [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
@@ -84,7 +85,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     for m in _FIELD.finditer(text):
         value = m[1].rstrip(".!?)")
         start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 6 and not any(a < end and start < b for a, _, b in known) and guess_bits(value) >= GUESS_BITS:
+        if len(value) >= 6 and not any(a <= start and end <= b for a, _, b in known) and guess_bits(value) >= GUESS_BITS:
             found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

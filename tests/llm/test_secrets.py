@@ -18,6 +18,13 @@ def test_guessed_values_add_spans():
     assert secret_spans(text) == [("guess", 18, 30)]
 
 
+def test_values_that_go_on_after_a_known_pattern(spark):
+    text = "password=Tr0ub4dor&3xK#9q and token=abcdefg1234567."
+    assert secret_spans(text) == [("assign", 0, 18), ("guess", 9, 25), ("assign", 30, 51)]
+    masked = spark.createDataFrame([(text,)], "text string").select(mask_secrets("text")).first()[0]
+    assert masked == "[secret] and [secret]"
+
+
 def test_cheapest_split():
     assert guess_bits("password2024") < guess_bits("pqssword2v24")
     assert guess_bits("aaaaaaaaaaaa") < guess_bits("abcabdabeabf") and guess_bits("qwertyuiop") < 12

@@ -33,7 +33,8 @@ REGISTERS = BANDS * BAND_SIZE
 BASE, RATE, TOP = 1.001, 20.0, 32767
 TILE = 512
 # Rounds of comparisons within bands: partners proposed for each node, and whether it meets all nodes or only one tile.
-ROUNDS = ((1, False), (1, False), (8, True), (TILE, True))
+# A last round proposes all partners where a node had more than these.
+ROUNDS = ((1, False), (1, False), (8, True))
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -132,10 +133,10 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(keep, "a long, b long")
 
 
-def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, most: int, complete: bool, salt: int) -> DataFrame:
-    """Likely pairs of different components within bands, the ``most`` closest for each node of a tile.
+def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, most: int | None, complete: bool, salt: int) -> DataFrame:
+    """Likely pairs of different components within bands, the ``most`` closest for each node of a tile, or all.
 
-    Column more tells whether the node had further ones.
+    Column more tells whether the node may have further ones.
     """
     # Far fewer registers agree than at the threshold, where about ``percent`` of them do.
     least = REGISTERS * (2 * percent / 100 - 1)
@@ -150,12 +151,19 @@ def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
             y = sketches[right]
             for i in tile[of_row[tile]]:
                 agree = (y == sketches[i]).sum(axis=1)
-                possible = np.flatnonzero((agree >= least) & (root[right] != root[i]))
-                closest = right[possible[np.argsort(-agree[possible], kind="stable")[:most]]]
-                if len(closest):
-                    kept = worth_checking(np.broadcast_to(sketches[i], (len(closest), REGISTERS)), sketches[closest],
-                                          np.full(len(closest), n[i]), n[closest], percent)
-                    found += [(min(node[i], b), max(node[i], b), len(possible) > most) for b in node[closest[kept]]]
+                fits = np.minimum(n[right], n[i]) * 100 >= percent * np.maximum(n[right], n[i])
+                possible = np.flatnonzero((agree >= least) & (root[right] != root[i]) & fits)
+                closest = right[possible[np.argsort(-agree[possible], kind="stable")]]
+                wanted, kept, tried = len(closest) if most is None else most, [], 0
+                # Unlikely partners do not count, so the search goes on, in growing steps, until enough are likely.
+                while tried < len(closest) and len(kept) < wanted:
+                    some = closest[tried:tried + max(wanted, tried)]
+                    likely = worth_checking(np.broadcast_to(sketches[i], (len(some), REGISTERS)), sketches[some],
+                                            np.full(len(some), n[i]), n[some], percent)
+                    kept += node[some[likely]].tolist()
+                    tried += len(some)
+                more = tried < len(closest) or len(kept) > wanted
+                found += [(min(node[i], b), max(node[i], b), more) for b in kept[:wanted]]
         return pd.DataFrame(found, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
 
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -208,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("source")).select("node", "source.*"))
     sets = stored(_shingle_sets(docs, source, words).dropDuplicates(["node"]), "sets")
     roots = connected_components(_confirmed(pairs, sets, percent))
-    for salt, (most, complete) in enumerate(ROUNDS):
+    for salt, (most, complete) in enumerate((*ROUNDS, (None, True))):
         proposed = stored(_remaining(members.select("band", "node"), roots, nodes, percent, most, complete, salt), "pairs")
         new = proposed.select("a", "b").join(pairs, ["a", "b"], "left_anti")
         confirmed = stored(_confirmed(new, sets, percent), "confirmed")

@@ -54,6 +54,23 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_partner_behind_texts_of_other_length(spark):
+    def changed(sketch, places):
+        return [r + (1 if i % 2 else -1) * (i in places) for i, r in enumerate(sketch)]
+
+    first = [100] * near_duplicates_module.REGISTERS
+    second = changed(first, range(12))
+    # Each of the two is closer to nine sets that are too large to be partners.
+    rows = [(1, 100, first), (2, 100, second)] + [(3 + 2 * i + k, 200, changed(sketch, range(20 + 4 * i, 24 + 4 * i)))
+                                                  for i in range(9) for k, sketch in enumerate((first, second))]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, registers array<short>")
+    members = nodes.selectExpr("node", "7L AS band")
+    roots = spark.createDataFrame([], "node long, root long")
+    for most in (1, 8):
+        found = near_duplicates_module._remaining(members, roots, nodes, 85, most, False, 0)
+        assert [tuple(r) for r in found.where("b = 2").collect()] == [(1, 2, False)]
+
+
 def test_large_groups_of_loose_copies(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "TILE", 40)
     monkeypatch.setattr(near_duplicates_module, "ROUNDS", ((1, False), (2, True), (40, True)))

@@ -4,7 +4,7 @@ A run of 16 code points is an anchor when the smallest of its inner 5-point runs
 at either edge. Whether a run is an anchor depends on the run alone, so an edit only
 changes the anchors that it touches. A fingerprint keeps the 64 anchors with the
 smallest hashes, in text order, and two fingerprints match where the same anchors
-come in the same order.
+come in the same order. A short text may have no anchor; then it is one as a whole.
 """
 
 from __future__ import annotations
@@ -59,7 +59,11 @@ def _whole(points: np.ndarray) -> np.ndarray:
 
 def fingerprint(text: str) -> np.ndarray:
     """The anchors with the smallest hashes, each at its first place, in text order."""
-    found, first = np.unique(anchors(np.frombuffer(text.encode("utf-32-le"), "<u4")), return_index=True)
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    found = anchors(points)
+    if len(points) and not len(found):
+        found = _whole(points)
+    found, first = np.unique(found, return_index=True)
     return found[:KEPT][np.argsort(first[:KEPT])]
 
 

@@ -32,6 +32,14 @@ def test_likeness_follows_shared_text():
     assert likeness(fingerprint(""), fingerprint("")) == 1 and likeness(fingerprint(""), fingerprint("a")) == 0
 
 
+def test_short_texts_differ():
+    for n in range(1, 2 * OUTER):
+        texts = [words(seed, 20)[:n] for seed in range(40, 60)]
+        for x, y in zip(texts, texts[1:]):
+            assert len(fingerprint(x)) and likeness(fingerprint(x), fingerprint("")) == 0
+            assert x == y or likeness(fingerprint(x), fingerprint(y)) < 1
+
+
 def test_every_row_meets_the_next(spark):
     texts = [words(i, i % 40) for i in range(150)] + [None, "", "x", "é" * 9]
     for ids in (range(len(texts)), [None, None, 4, 4, *range(4, len(texts))], [3]):

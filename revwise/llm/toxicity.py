@@ -31,7 +31,9 @@ TELLING = 0.8
 # Letters that a sign may stand for in disguised words.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
-_DISGUISED = re.compile(r"[a-z][0-9@$!|+€£*]+[a-z]|[0-9@$|+€£][a-z]{2}|[a-z]{2}[0-9@$|+€£]|([a-z])\1\1", re.IGNORECASE)
+_DISGUISED = re.compile(r"[0-9@$!|+€£]|[a-z]\*+[a-z]|([a-z])\1\1", re.IGNORECASE)
+# Words of digits and punctuation alone are numbers, dates or times.
+_NUMBER = re.compile(r"[^a-z@$|+€£!]*!*", re.IGNORECASE)
 _SPREAD = re.compile(r"(?<!\S)[^\W_](?:[ .*_-]{1,2}[\w@$!|+€£]){2,}(?!\w)")
 _OTHER = 26
 # Log chance that a letter written twice stands for one.
@@ -92,6 +94,8 @@ class Restorer:
             options = run[1] if "a" <= run[1] <= "z" else LOOKALIKES.get(run[1], "")
             times = {1: (1,), 2: (2, 1)}.get(len(run[0]), (1, 2))
             texts = [(letter * n, SHORTENED * (n < len(run[0]) == 2)) for letter in options for n in times]
+            if run[1] == "!" and run.end() == len(word):  # the last may as well end a sentence
+                texts.append(("", 0.0))
             if not texts:
                 continue
             after: dict = {}
@@ -115,8 +119,8 @@ class Restorer:
             if m.start() >= at:
                 start = max(text.rfind(" ", at, m.start()), text.rfind("\n", at, m.start())) + 1 or at
                 at = min((i for i in (text.find(" ", m.end()), text.find("\n", m.end())) if i >= 0), default=len(text))
-                found.add(text[start:at].strip(".,;:!?\"'()\n\t "))
-        return [self.restore(word) for word in found]
+                found.add(text[start:at].strip(".,;:?\"'()\n\t "))
+        return [self.restore(word) for word in found if not _NUMBER.fullmatch(word)]
 
 
 def _features(column: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:

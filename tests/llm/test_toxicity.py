@@ -34,6 +34,7 @@ def tables(spark):
 def test_restored_words(tables):
     restorer = Restorer(letter_model(letter_counts(tables[0])))
     assert sorted(restorer.words("a bl0ckh3ad! n u m b s k u l l, diiimwit d1mw1t and 1984 trees")) == ["blockhead", "dimwit", "dimwit", "numbskull"]
+    assert sorted(restorer.words("7r33$ p@$+ !n 1984! (12:30)")) == ["in", "past", "trees"]
     assert restorer.words("") == [] and restorer.restore("***") == ""
 
 

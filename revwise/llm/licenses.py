@@ -20,7 +20,22 @@ from revwise.llm.words import PUNCTUATION, chunks, text_shingles, utf8, word_spa
 
 THRESHOLD = 0.8
 
-# Notices that name a licence, by its SPDX identifier.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission. ")
+_BSD_WARRANTY = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+                 "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_GNU_TEXT = ("GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc. {} Everyone is permitted to copy and distribute "
+             "verbatim copies of this license document, but changing it is not allowed.")
+_CC_TEXT = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+            "Creative Commons {} 4.0 International Public License")
+
+# Notices that name a licence, by its SPDX identifier. Long licence texts are known by their opening.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -39,6 +54,27 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_WARRANTY),
+    ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
+    ("GPL-3.0", _GNU.format("General Public License", 3)),
+    ("GPL-2.0", _GNU.format("General Public License", 2)),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", 2.1)),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
+    ("GPL-3.0", _GNU_TEXT.format("GENERAL PUBLIC LICENSE", "3, 29 June 2007", 2007, "<https://fsf.org/>")),
+    ("GPL-2.0", _GNU_TEXT.format("GENERAL PUBLIC LICENSE", "2, June 1991", "1989, 1991", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA")),
+    ("LGPL-3.0", _GNU_TEXT.format("LESSER GENERAL PUBLIC LICENSE", "3, 29 June 2007", 2007, "<https://fsf.org/>")),
+    ("LGPL-2.1", _GNU_TEXT.format("LESSER GENERAL PUBLIC LICENSE", "2.1, February 1999", "1991, 1999",
+                                  "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA")),
+    ("AGPL-3.0", _GNU_TEXT.format("AFFERO GENERAL PUBLIC LICENSE", "3, 19 November 2007", 2007, "<https://fsf.org/>")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, "
+                "contributes to the creation of, or owns Covered Software."),
+    ("CC-BY-4.0", _CC_TEXT.format("Attribution")),
+    ("CC-BY-SA-4.0", _CC_TEXT.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", _CC_TEXT.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-ND-4.0", _CC_TEXT.format("Attribution-NonCommercial-NoDerivatives")),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 )
 
 
@@ -61,6 +97,8 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         """Best passages among the word pairs of a text: negated score and length, template, first and last pair."""
         found = []
         for number, (_, template, size) in enumerate(known):
+            if len(hits) * (2 - threshold) < size * threshold:  # too few even if all were shared
+                continue
             at = [i for i in hits.tolist() if int(pairs[i]) in template]
             most = int(size * (2 - threshold) / threshold)
             for k, first in enumerate(at):

@@ -15,6 +15,33 @@ def dice(a, b):
     return 2 * (pairs[0] & pairs[1]).total() / (pairs[0].total() + pairs[1].total())
 
 
+def test_headers_and_texts_in_longer_documents(spark):
+    gnu = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# * Redistributions of source code must retain the above copyright notice, this
+#   list of conditions and the following disclaimer.
+# * Redistributions in binary form must reproduce the above copyright notice,
+#   this list of conditions and the following disclaimer in the documentation
+#   and/or other materials provided with the distribution.
+# THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED
+# WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+# MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    opening = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <http://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+    around = "some other words of the page and more in the text " * 40
+    docs = spark.createDataFrame([(i, around + t + "\n" + around) for i, t in enumerate([gnu, bsd, opening, ""])], "doc_id long, text string")
+    got = {r.doc_id: [f.license for f in r.licenses] for r in find_licenses(docs).collect()}
+    assert got == {0: ["GPL-2.0"], 1: ["BSD-2-Clause"], 2: ["GPL-3.0"], 3: []}
+
+
 def test_notices(spark):
     changed = "This work is licensed under GNU General Public License, version 3."
     texts = [*(f"Ünrelated line\nlicense. {text} More words" for _, text in TEMPLATES), f"a\n{changed}\nb released UNDER the mit license",

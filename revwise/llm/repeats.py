@@ -1,9 +1,8 @@
 """Removal of long passages that occur more than once in a collection of texts.
 
-Suffixes are sorted into buckets by their first bytes, and a bucket's number is
-refined by that of the bucket at a later offset, which doubles the length that it
-stands for. The numbers of one round serve the next. As numbers are hashes of what
-they stand for, texts are refined where they lie, and only numbers are compared.
+Every suffix has a number, a hash of its first bytes. Combined with the number at a
+later offset, it stands for twice the length, and the numbers of one round serve the
+next. Suffixes are never sorted: texts are hashed where they lie, and numbers compared.
 
 Not every suffix is compared: some byte of every passage is an anchor, chosen by the
 passage alone. Only around anchors whose surroundings repeat in part are all suffixes

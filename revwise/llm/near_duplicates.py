@@ -6,13 +6,10 @@ share a register about as often as they share shingles. Sets that agree on all
 registers of a band become candidates, the joint likelihood of their registers
 estimates their similarity, and the full shingle sets confirm each link.
 
-Identical sets are one node from the start, so exact copies never form pairs.
-The smallest node of a band stands for it, and every node is first compared with the
-one that stands for most of its bands. Where a band still holds several components,
-each node proposes its most similar partner in another component, at first among a
-random few hundred. Nodes that are then still outside the band's largest component
-meet all others, until every possible partner was proposed.
-Groups of thousands so join without all their pairs.
+Identical sets are one node from the start, so exact copies never form pairs. Bands
+that have their smallest node in common are compared as one group. A group is cut into
+tiles of bounded size, and a tile returns only links that join different components,
+so a group of thousands of loose copies gives fewer links than it has nodes.
 """
 
 from __future__ import annotations
@@ -20,21 +17,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwise.llm.tables import connected_components, joined_components, stored
+from revwise.llm.tables import connected_components, joined_components, runs, stored
 from revwise.llm.words import chunks, mix, text_shingles
 
 BANDS, BAND_SIZE = 25, 4
 REGISTERS = BANDS * BAND_SIZE
 BASE, RATE, TOP = 1.001, 20.0, 32767
-TILE = 512
-# Rounds of comparisons within bands: partners proposed for each node, and whether it meets all nodes or only one tile.
-# A last round proposes all partners where a node had more than these.
-ROUNDS = ((1, False), (1, False), (8, True))
+# About how many nodes a tile may have, and how many shingles in all.
+TILE_NODES, TILE_SHINGLES = 2048, 1 << 20
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -49,30 +43,28 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, TOP).astype(np.int16)
 
 
-def likely_similarity(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of pairs of sets, from their registers (one row each) and sizes."""
-    above, below = (x > y).sum(axis=1)[:, None], (x < y).sum(axis=1)[:, None]
-    share = (n_x / (n_x + n_y))[:, None]
-    grid = np.linspace(0, 1, 51)[None, :] * np.minimum(share / (1 - share), (1 - share) / share)
+def log_likelihood(above: np.ndarray, below: np.ndarray, share: np.ndarray, similarity: float) -> np.ndarray:
+    """Log likelihood of a Jaccard similarity, for pairs of sets of which the first has ``share`` of both sizes.
 
+    ``above`` and ``below`` tell how many registers of the first set are larger and smaller.
+    """
     def chance(part):
         return -np.log1p(-np.clip(part, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
-    up, down = chance(share - (1 - share) * grid), chance((1 - share) - share * grid)
-    log = (above * np.log(np.maximum(up, 1e-12)) + below * np.log(np.maximum(down, 1e-12))
-           + (x.shape[1] - above - below) * np.log(np.maximum(1 - up - down, 1e-12)))
-    return grid[np.arange(len(grid)), log.argmax(axis=1)]
+    up, down = chance(share - (1 - share) * similarity), chance((1 - share) - share * similarity)
+    return (above * np.log(np.maximum(up, 1e-12)) + below * np.log(np.maximum(down, 1e-12))
+            + (REGISTERS - above - below) * np.log(np.maximum(1 - up - down, 1e-12)))
+
 
+def worth_checking(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs whose most likely similarity is less than five standard errors below the threshold.
 
-def worth_checking(x, y, n_x, n_y, percent: int) -> np.ndarray:
-    """Pairs whose estimate is less than five standard errors below the threshold."""
+    The likelihood has one peak, so it still rises at that level where the peak is above it.
+    """
     level = percent / 100
-    fits = np.minimum(n_x, n_y) * 100 >= percent * np.maximum(n_x, n_y)
-    found = np.zeros(len(fits), bool)
-    if fits.any():
-        estimate = likely_similarity(x[fits], y[fits], n_x[fits], n_y[fits])
-        found[fits] = estimate >= level - 5 * np.sqrt(level * (1 - level) / REGISTERS)
-    return found
+    level -= 5 * np.sqrt(level * (1 - level) / REGISTERS)
+    above, below, share = (x > y).sum(axis=1), (x < y).sum(axis=1), n_x / (n_x + n_y)
+    return log_likelihood(above, below, share, level) >= log_likelihood(above, below, share, level - 0.01)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -96,97 +88,73 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of each wanted node, from one document that has it."""
+    """Registers and the full shingle set of each wanted node, from one document that has it."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 hashes, first = text_shingles(part.column("text"), words)
                 found = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.list_(pa.int64()))],
-                                                 ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("registers"), pa.array(found, pa.list_(pa.int64()))],
+                                                 ["node", "registers", "shingles"])
 
     same = (docs.doc_id.eqNullSafe(wanted.doc_id)) & (docs.text_key == wanted.text_key)
-    return docs.join(wanted, same).select("node", "text").mapInArrow(sets, "node long, shingles array<long>")
+    return docs.join(wanted, same).select("node", "registers", "text").mapInArrow(
+        sets, "node long, registers array<short>, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b"))
-
-
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose registers make the threshold possible."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (batch.column(c).flatten().to_numpy().reshape(-1, REGISTERS) for c in ("x", "y"))
-                n_x, n_y = (batch.column(c).to_numpy() for c in ("n_x", "n_y"))
-                kept = worth_checking(x, y, n_x, n_y, percent)
-                yield batch.select(["a", "b"]).filter(pa.array(kept))
+def joining_links(tile: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links of a tile that reach the threshold and join nodes of different components.
 
-    left = nodes.select(F.col("node").alias("a"), F.col("registers").alias("x"), F.col("n_shingles").alias("n_x"))
-    right = nodes.select(F.col("node").alias("b"), F.col("registers").alias("y"), F.col("n_shingles").alias("n_y"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(keep, "a long, b long")
-
-
-def _remaining(members: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, most: int | None, complete: bool, salt: int) -> DataFrame:
-    """Likely pairs of different components within bands, the ``most`` closest for each node of a tile, or all.
-
-    Column more tells whether the node may have further ones.
+    ``tile`` has node, root, n_shingles, registers, shingles and of_row, which says whether
+    a node meets all others. Each node is held against those whose registers make a link
+    likely. Their full sets then decide, and linked components count as one from there on,
+    so fewer links come out than the tile has nodes.
     """
+    node, n, of_row = (tile.column(c).to_numpy() for c in ("node", "n_shingles", "of_row"))
+    label = np.unique(tile.column("root").to_numpy(), return_inverse=True)[1]
+    sketches = tile.column("registers").combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
+    first = np.append(0, np.cumsum(n))
+    order = places = marked = None
     # Far fewer registers agree than at the threshold, where about ``percent`` of them do.
     least = REGISTERS * (2 * percent / 100 - 1)
-
-    def compare(tiles: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack(tiles["registers"])
-        node, root, n, band, of_row = (tiles[c].to_numpy() for c in ("node", "root", "n_shingles", "band", "of_row"))
-        order = np.argsort(band, kind="stable")
-        found = []
-        for tile in np.split(order, np.flatnonzero(np.diff(band[order])) + 1):
-            right = tile[~of_row[tile]] if complete else tile
-            y = sketches[right]
-            for i in tile[of_row[tile]]:
-                agree = (y == sketches[i]).sum(axis=1)
-                fits = np.minimum(n[right], n[i]) * 100 >= percent * np.maximum(n[right], n[i])
-                possible = np.flatnonzero((agree >= least) & (root[right] != root[i]) & fits)
-                closest = right[possible[np.argsort(-agree[possible], kind="stable")]]
-                wanted, kept, tried = len(closest) if most is None else most, [], 0
-                # Unlikely partners do not count, so the search goes on, in growing steps, until enough are likely.
-                while tried < len(closest) and len(kept) < wanted:
-                    some = closest[tried:tried + max(wanted, tried)]
-                    likely = worth_checking(np.broadcast_to(sketches[i], (len(some), REGISTERS)), sketches[some],
-                                            np.full(len(some), n[i]), n[some], percent)
-                    kept += node[some[likely]].tolist()
-                    tried += len(some)
-                more = tried < len(closest) or len(kept) > wanted
-                found += [(min(node[i], b), max(node[i], b), more) for b in kept[:wanted]]
-        return pd.DataFrame(found, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
-
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = (members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
-                                         F.mode("root").alias("main"))
-             .where("low < high").select("band", "main", F.ceil(F.col("n") / TILE).cast("int").alias("parts")))
-    rows = (members.join(mixed, "band").join(nodes, "node")
-            .withColumn("part", F.pmod(F.xxhash64("node", F.lit(salt)), F.col("parts")).cast("int")))
-    columns = ["band", "parts", "part", "column", "of_row", "node", "root", "n_shingles", "registers"]
-    if complete:
-        outside = rows.where("root != main")
-        wanted = outside.select("band", "part").distinct()
-        every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        as_row = outside.select("*", every.alias("column"), F.lit(True).alias("of_row"))
-        as_column = rows.withColumnRenamed("part", "column").join(wanted, "band").withColumn("of_row", F.lit(False))
-        rows = as_row.select(columns).union(as_column.select(columns))
-    else:
-        rows = rows.select("*", F.col("part").alias("column"), F.lit(True).alias("of_row")).select(columns)
-    # Small bands share a call, as there are many; each is still compared on its own.
-    calls = 8 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    call = F.when(F.col("parts") == 1, F.pmod("band", F.lit(calls))).otherwise(F.col("band"))
-    return (rows.withColumn("call", call).groupBy("call", "part", "column").applyInPandas(compare, "a long, b long, more boolean")
-            .groupBy("a", "b").agg(F.max("more").alias("more")))
+    links = []
+    for i in np.flatnonzero(of_row):
+        # Two nodes that both meet all others are compared once.
+        others = np.flatnonzero((label != label[i]) & (~of_row | (np.arange(len(node)) > i))
+                                & (np.minimum(n, n[i]) * 100 >= percent * np.maximum(n, n[i])))
+        others = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
+        if len(others):
+            same = np.full(len(others), i)
+            others = others[worth_checking(sketches[same], sketches[others], n[same], n[others], percent)]
+        if not len(others):
+            continue
+        if places is None:
+            places = np.unique(tile.column("shingles").combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+            marked = np.zeros(len(places), bool)
+        own = places[first[i]:first[i + 1]]
+        marked[own] = True
+        if 8 * len(others) < len(node):
+            shared = np.array([np.count_nonzero(marked[places[first[j]:first[j + 1]]]) for j in others])
+        else:
+            shared = np.add.reduceat(marked[places], first[:-1], dtype=np.int64)[others]
+        marked[own] = False
+        for j in others[100 * shared >= percent * (n[i] + n[others] - shared)]:
+            if label[j] != label[i]:
+                links.append((int(node[i]), int(node[j])))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _tiles(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Joining links (a, b) of all tiles; ``keys`` tell which rows form a tile."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, keys):
+            found = joining_links(tile, percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*found, strict=True)], ["a", "b"])
+
+    columns = [*keys, "node", "root", "n_shingles", "registers", "shingles", "of_row"]
+    return stored(rows.select(columns).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,34 +165,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     lead to, its own included) and kept (doc_id = component_id). A text with fewer
     words is one shingle; null texts and texts without words have none and link with
     nothing. Rows with equal sets always share a component. A row without doc_id
-    takes the component of its links, or null, and is kept only in the latter case.
-    Similarity of 80 percent is found with a chance of all but 2 in a million.
+    takes the component of its links, or null, and is kept only in the latter case. No
+    documents give no rows. Similarity of 80 percent is found with a chance of all but 2
+    in a million.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     rows = stored(_sketches(docs, words), "sketches")
-    nodes = stored(rows.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "n_shingles", "registers"), "nodes")
+    nodes = rows.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "n_shingles", "registers")
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.slice("registers", i * BAND_SIZE + 1, BAND_SIZE)))
-    bands = nodes.select("node", F.explode(keys).alias("band"))
+    bands = stored(nodes.select("node", "n_shingles", F.explode(keys).alias("band")), "bands")
+    # Bands with the same smallest node hold much the same nodes, and are compared as one group.
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = stored(bands.join(shared, "band"), "members")
-
-    closest = (members.where("low < node").groupBy("node", "low").agg((-F.count("*")).alias("rank"))
-               .groupBy("node").agg(F.min(F.struct("rank", "low")).alias("closest")))
-    pairs = stored(_likely(closest.select(F.col("closest.low").alias("a"), F.col("node").alias("b")), nodes, percent), "pairs")
-    source = (rows.join(members.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("source")).select("node", "source.*"))
-    sets = stored(_shingle_sets(docs, source, words).dropDuplicates(["node"]), "sets")
-    roots = connected_components(_confirmed(pairs, sets, percent))
-    for salt, (most, complete) in enumerate((*ROUNDS, (None, True))):
-        proposed = stored(_remaining(members.select("band", "node"), roots, nodes, percent, most, complete, salt), "pairs")
-        new = proposed.select("a", "b").join(pairs, ["a", "b"], "left_anti")
-        confirmed = stored(_confirmed(new, sets, percent), "confirmed")
-        if not confirmed.isEmpty():
-            roots = joined_components(roots, confirmed)
-        if complete and proposed.where("more").isEmpty():
+    members = stored(bands.join(shared, "band").select("low", "node", "n_shingles").distinct(), "members")
+    groups = members.groupBy("low").agg(F.greatest(F.ceil(F.count("*") / TILE_NODES), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("parts"))
+
+    source = (rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
+              .agg(F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("registers").alias("registers")))
+    sets = stored(_shingle_sets(docs, source.select("node", "source.*", "registers"), words).dropDuplicates(["node"]), "sets")
+    members = members.join(groups, "low")
+
+    def part(number: str, salt: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(salt)), F.col(number)).cast("int")
+
+    alone = members.withColumn("root", F.col("node")).withColumn("of_row", F.lit(True)).withColumn("part", part("parts", 0))
+    roots = connected_components(_tiles(alone.join(sets, "node"), ["low", "part"], percent))
+
+    # Groups of several tiles go on: dealt out anew, then with all that is outside their largest component against all.
+    for salt, complete in ((1, False), (2, True)):
+        large = members.where("parts > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = large.groupBy("low", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+        mixed = (sizes.groupBy("low").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
+                                          (F.sum("n") - F.max("n")).alias("n"), F.sum("total").alias("total")).where("roots > 1"))
+        large = stored(large.join(mixed.select("low", "main", F.greatest(
+            F.ceil(F.col("n") / TILE_NODES), F.lit(1)).cast("int").alias("row_parts")), "low"), "large-groups")
+        if large.isEmpty():
             break
-        pairs = pairs.union(proposed.select("a", "b"))
+        if complete:
+            every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+            others = F.explode(F.sequence(F.lit(0), F.col("row_parts") - 1))
+            outside = large.where("root != main").withColumn("of_row", F.lit(True)).withColumn("row", part("row_parts", salt))
+            large = (outside.withColumn("part", every)
+                     .union(large.withColumn("of_row", F.lit(False)).withColumn("row", others).withColumn("part", part("parts", salt))))
+        else:
+            large = large.withColumn("of_row", F.lit(True)).withColumn("row", F.lit(0)).withColumn("part", part("parts", salt))
+        roots = joined_components(roots, _tiles(large.join(sets, "node"), ["low", "row", "part"], percent))
+
     rows = (rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))

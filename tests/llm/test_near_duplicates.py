@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+import pytest
+
 from revwise.llm import near_duplicates as near_duplicates_module
 from revwise.llm.near_duplicates import near_duplicates
 
@@ -54,7 +57,7 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_partner_behind_texts_of_other_length(spark):
+def test_partner_behind_texts_of_other_length():
     def changed(sketch, places):
         return [r + (1 if i % 2 else -1) * (i in places) for i, r in enumerate(sketch)]
 
@@ -63,17 +66,25 @@ def test_partner_behind_texts_of_other_length(spark):
     # Each of the two is closer to nine sets that are too large to be partners.
     rows = [(1, 100, first), (2, 100, second)] + [(3 + 2 * i + k, 200, changed(sketch, range(20 + 4 * i, 24 + 4 * i)))
                                                   for i in range(9) for k, sketch in enumerate((first, second))]
-    nodes = spark.createDataFrame(rows, "node long, n_shingles long, registers array<short>")
-    members = nodes.selectExpr("node", "7L AS band")
-    roots = spark.createDataFrame([], "node long, root long")
-    for most in (1, 8):
-        found = near_duplicates_module._remaining(members, roots, nodes, 85, most, False, 0)
-        assert [tuple(r) for r in found.where("b = 2").collect()] == [(1, 2, False)]
+    tile = pa.table({"node": [r[0] for r in rows], "root": [r[0] for r in rows], "n_shingles": [r[1] for r in rows],
+                     "registers": pa.array([r[2] for r in rows], pa.list_(pa.int16())),
+                     "shingles": [list(range(1000 * (r[0] > 2) * r[0], 1000 * (r[0] > 2) * r[0] + r[1])) for r in rows],
+                     "of_row": [True] * len(rows)})
+    assert near_duplicates_module.joining_links(tile, 85) == [(1, 2)]
 
 
-def test_large_groups_of_loose_copies(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates_module, "TILE", 40)
-    monkeypatch.setattr(near_duplicates_module, "ROUNDS", ((1, False), (2, True), (40, True)))
+@pytest.mark.parametrize("size", [40, 7])
+def test_large_groups_of_loose_copies(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates_module, "TILE_NODES", size)
     rows = [(i, t, "", "") for i, t in enumerate([*variants(50, 70, 7), *variants(51, 60, 12)])]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=85).collect()
     assert sorted(map(tuple, got)) == brute_force(rows, 3, 85)
+
+
+def test_links_stay_fewer_than_loose_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "TILE_NODES", 100)
+    counts = []
+    monkeypatch.setattr(near_duplicates_module, "_tiles", lambda *a, tiles=near_duplicates_module._tiles: counts.append(tiles(*a)) or counts[-1])
+    rows = [(i, t, "", "") for i, t in enumerate(variants(52, 400, 16))]
+    near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=85)
+    assert len(counts) == 3 and sum(links.count() for links in counts) < 2 * len(rows)

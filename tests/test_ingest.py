@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck, spark_rows
 from revwise.plans import ingest as P
+from revwise.session import checkpoint_root
 from revwise.sources import logs as L
 from revwise.sources import records as RC
 from revwise.sources import store as ST
@@ -107,7 +109,7 @@ def test_store_append_twice_reads_once_and_reports_conflicts(spark, scratch):
 TRAIN_LINES = [
     "unique_id,timestamp,country,entry_date,runtime,model_version\r\r",
     "u1,Tue Oct  1 00:02:44 2024,all,2024-09-30,2.5,1.1\r\r",
-    "u2,Mon Dec 28 23:42:37 2020,Belgium,2019-06-30,400.12,135.63,0.2,1.0\r\r",
+    "u2,Sat Mar 11 08:15:09 2023,Norway,2023-02-07,17.25,31.5,0.4,0.9\r\r",
     "u3,Tue Oct  1 00:0\r\r",
     "",
 ]
@@ -120,7 +122,7 @@ def test_train_log_layouts_and_quarantine(spark):
     rows = {r.unique_id: r for r in parsed.collect()}
     assert set(rows) == {"u1", "u2"}
     assert rows["u1"].train_mae is None and rows["u1"].runtime == 2.5
-    assert rows["u2"].val_mae == 135.63 and str(rows["u2"].logged_at) == "2020-12-28 23:42:37"
+    assert rows["u2"].val_mae == 31.5 and str(rows["u2"].logged_at) == "2023-03-11 08:15:09"
     assert [r.line_no for r in quarantine.collect()] == [3]
 
 
@@ -175,19 +177,19 @@ def test_duration_text_and_json_log_rows(spark, scratch):
     from revwise.sources import runlog
     row = spark.range(1).select(duration_text(F.lit(3725.9)).alias("d")).collect()[0]
     assert row.d == "001:02:05"
-    trained = spark.createDataFrame([("Nigeria", "2020-01-02", 2.55)], "country string, d string, rt double")
+    trained = spark.createDataFrame([("Norway", "2023-05-04", 1.75)], "country string, d string, rt double")
     runlog.append_train_log(trained, scratch, country=F.col("country"), entry_date=F.col("d"),
                             model_version="0.1", runtime=F.col("rt"), train_mae=F.lit(100.0))
     text = runlog.log_rows_json(spark, scratch, runlog.TRAIN_LOG, limit=1).collect()[0].json
-    assert json.loads(text)["country"] == "Nigeria" and "unique_id" not in json.loads(text)
+    assert json.loads(text)["country"] == "Norway" and "unique_id" not in json.loads(text)
 
 
 def test_ingest_writes_lines_and_date_quarantine_once(spark, scratch):
     sept31 = dict(CANON, month=9, day=31)
     recs = _records(spark, {"a.json": [CANON, sept31, CANON], "c.json": [dict(CANON, note="x")]})
-    lines = P.ingest_files(spark, recs, f"{scratch}/ingest")
+    lines = P.ingest_files(recs, f"{scratch}/ingest")
     assert sorted(r.record_no for r in lines.collect()) == [0, 2]
-    bad = P.quarantined_records(spark, f"{scratch}/ingest").collect()
+    bad = spark.read.parquet(f"{scratch}/ingest/quarantine/records").collect()
     assert [(r.file_name, r.record_no, r.reason) for r in bad] == [("a.json", 1, "invalid_date")]
     failed = spark.read.parquet(f"{scratch}/ingest/quarantine/files").collect()
     assert [(r.file_name, r.extra_keys) for r in failed] == [("c.json", ["note"])]
@@ -205,5 +207,34 @@ def test_an_interrupted_reset_keeps_the_store(spark, scratch):
 
 def test_a_batch_whose_files_all_fail(spark, scratch):
     records = spark.createDataFrame([("a.json", 0, '{"country": "Norway"}')], "file_name string, record_no long, record string")
-    assert P.ingest_files(spark, records, scratch).count() == 0
-    assert P.quarantined_records(spark, scratch).count() == 0
+    assert P.ingest_files(records, scratch).count() == 0
+    assert spark.read.parquet(f"{scratch}/quarantine/records").count() == 0
+
+
+def test_each_record_is_parsed_once(spark, scratch):
+    lines = P.ingest_files(_records(spark, {"a.json": [CANON], "c.json": [dict(CANON, note="x")]}), scratch)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "Relation" in plan  # the written, typed records are read instead
+
+
+def test_large_json_lines_files_are_read_by_many_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/in/sub")
+    names = {"large 1+{2}.json": 4000, "sub/other.JSON": 700}
+    for name, n in names.items():
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write("\n" + "".join(json.dumps(dict(CANON, times_viewed=i)) + "\r\n" * (1 + (i % 50 == 0)) for i in range(n)))
+    with open(f"{scratch}/in/list.json", "w") as fh:
+        json.dump([dict(CANON, times_viewed=i) for i in range(30)], fh, indent=1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
+    try:
+        rows = RC.read_invoice_files(spark, f"{scratch}/in")
+        newest = max(glob.glob(f"{checkpoint_root(spark)}/revwise/invoice-file-lines/*/lines".removeprefix("file:")), key=os.path.getmtime)
+        assert len(glob.glob(f"{newest}/part-*")) > 8  # one for each task that read lines
+        got = [(r.file_name, r.record_no, json.loads(r.record)["times_viewed"]) for r in rows.collect()]
+        one = RC.read_invoice_files(spark, f"{scratch}/in", paths=[f"{scratch}/in/large 1+{{2}}.json"])
+        assert one.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {os.path.basename(name): n for name, n in names.items()} | {"list.json": 30}
+    assert sorted(got) == sorted((name, i, i) for name, n in expected.items() for i in range(n))

@@ -10,7 +10,7 @@ read the same shuffle, which Spark reuses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revwise.functions.columns import (ALL_SERIES, clean_invoice, count_sum, line_date,
@@ -81,6 +81,14 @@ def densify(series_daily: DataFrame, lo: Column, hi: Column,
                          *[F.coalesce(F.col(m), F.lit(0)).cast(t).alias(m) for m, t in measures.items()])
 
 
+def revenue_after(dense: DataFrame, days: int = 30) -> DataFrame:
+    """(series_id, date, actual): revenue of the ``days`` days after each day, where the calendar holds them all."""
+    following = Window.partitionBy("series_id").orderBy("date").rowsBetween(1, days)
+    sums = dense.select("series_id", "date", F.sum("revenue").over(following).cast("double").alias("actual"),
+                        F.count(F.lit(1)).over(following).alias("n"))
+    return sums.where(F.col("n") == days).drop("n")
+
+
 def dense_daily_series(lines: DataFrame) -> DataFrame:
     """Gap-free daily revenue and views of every country and ``all`` on one calendar."""
     sparse = line_series_totals(lines)

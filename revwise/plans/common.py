@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwise.functions.columns import ALL_SERIES
+from revwise.functions.columns import ALL_SERIES, count_sum, money_sum
 from revwise.operators import series as S
-from revwise.session import ensure_checkpoint_dir
+from revwise.session import materialize
 from revwise.sources import tables
 
 
@@ -42,13 +42,27 @@ def series_of(lines: DataFrame) -> Series:
     branch read that small table instead of rescanning the lines, and cuts
     the lineage so a lost executor does not recompute the scan.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    daily = S.line_series_totals(lines).checkpoint(eager=True)
+    return series_of_totals(lines, S.daily_country_totals(lines))
+
+
+def series_of_totals(lines: DataFrame, totals: DataFrame) -> Series:
+    """The series of daily country totals that were made from ``lines``."""
+    daily = materialize(S.series_daily_totals(totals))
     lo, hi = S.calendar_bounds(daily)
     known = daily.where(F.col("series_id") != ALL_SERIES).select(F.col("series_id").alias("country")).distinct()
     return Series(lines, daily, lo, hi, known=known)
 
 
+def refreshed_series(history: DataFrame, batch: DataFrame) -> tuple[Series, Column]:
+    """The series of invoice lines and a newly arrived batch together, and the last day of the former."""
+    before = materialize(S.daily_country_totals(history))
+    both = before.unionByName(S.daily_country_totals(batch)).groupBy("date", "country").agg(
+        money_sum("price").alias("price"), count_sum("times_viewed").alias("times_viewed"))
+    columns = ["country", "date"]
+    lines = S.with_date(history).select(columns).unionByName(batch.select(columns))
+    return series_of_totals(lines, both), before.select(F.max("date")).scalar()
+
+
 def load_series(spark: SparkSession, sf_dir: str) -> Series:
     return series_of(tables.invoice_lines(spark, sf_dir))
 

@@ -144,13 +144,13 @@ def weekly_origins(series: Series) -> DataFrame:
     return series.daily.select("series_id").distinct().select("series_id", F.explode(sundays).alias("as_of"))
 
 
-def saved_model_answers(resolved: DataFrame, series: Series, models: DataFrame) -> DataFrame:
-    """Answer resolved requests from saved models, without fitting anything.
+def saved_model_forecasts(origins: DataFrame, series: Series, models: DataFrame) -> DataFrame:
+    """30-day totals from saved models for distinct origins (series_id, as_of), without fitting anything.
 
-    ``models`` has series_id, as_of and model. An ok request takes its series'
-    newest model from its as-of date or before; without one its status is no_model.
+    ``models`` has series_id, as_of and model. An origin takes its series' newest model from
+    its day or before. Returns series_id, as_of, model_date and forecast_total; origins
+    older than every model of their series have no row.
     """
-    origins = resolved.where(F.col("status") == OK).select("series_id", "as_of").distinct()
     dates = models.select("series_id", F.col("as_of").alias("model_date"))
     chosen = (origins.join(dates, "series_id").where("model_date <= as_of")
               .groupBy("series_id", "as_of").agg(F.max("model_date").alias("model_date")))
@@ -162,7 +162,13 @@ def saved_model_answers(resolved: DataFrame, series: Series, models: DataFrame)
     scored = (chosen.join(recent, ["series_id", "as_of"])
               .join(models.select("series_id", F.col("as_of").alias("model_date"), "model"), ["series_id", "model_date"]))
     totals = scored.groupBy("series_id", "model_date").applyInPandas(BT.saved_model_totals(), BT.TOTAL_SCHEMA)
-    answers = resolved.join(chosen.join(totals, ["series_id", "as_of"]), ["series_id", "as_of"], "left")
+    return chosen.join(totals, ["series_id", "as_of"])
+
+
+def saved_model_answers(resolved: DataFrame, series: Series, models: DataFrame) -> DataFrame:
+    """Answer resolved requests from saved models; an ok request without one gets the status no_model."""
+    origins = resolved.where(F.col("status") == OK).select("series_id", "as_of").distinct()
+    answers = resolved.join(saved_model_forecasts(origins, series, models), ["series_id", "as_of"], "left")
     status = F.when((F.col("status") == OK) & F.col("model_date").isNull(), F.lit(NO_MODEL)).otherwise(F.col("status"))
     answered = F.col("model_date").isNotNull()
     return answers.select("request_id", status.alias("status"), F.when(answered, F.col("series_id")).alias("series_id"),

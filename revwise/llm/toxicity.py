@@ -36,6 +36,8 @@ _DISGUISED = re.compile(r"[0-9@$!|+€£]|[a-z]\*+[a-z]|([a-z])\1\1", re.IGNOREC
 _NUMBER = re.compile(r"[^a-z@$|+€£!]*!*", re.IGNORECASE)
 _SPREAD = re.compile(r"(?<!\S)[^\W_](?:[ .*_-]{1,2}[\w@$!|+€£]){2,}(?!\w)")
 _OTHER = 26
+# Restored words are kept up to this length.
+CACHED = 40
 # Log chance that a letter written twice stands for one.
 SHORTENED = -3.5
 
@@ -85,7 +87,7 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model
-        self.restore = lru_cache(100_000)(self.best)
+        self.restore = lru_cache(20_000)(self.best)
 
     def best(self, word: str) -> str:
         """The most likely letters behind ``word``; signs that stand for no letter are left out."""
@@ -120,7 +122,7 @@ class Restorer:
                 start = max(text.rfind(" ", at, m.start()), text.rfind("\n", at, m.start())) + 1 or at
                 at = min((i for i in (text.find(" ", m.end()), text.find("\n", m.end())) if i >= 0), default=len(text))
                 found.add(text[start:at].strip(".,;:?\"'()\n\t "))
-        return [self.restore(word) for word in found if not _NUMBER.fullmatch(word)]
+        return [(self.restore if len(word) <= CACHED else self.best)(word) for word in found if not _NUMBER.fullmatch(word)]
 
 
 def _features(column: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +172,7 @@ def _marks(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> pd.DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
         for batch in batches:
-            for part in chunks(batch, max_bytes=4 << 20):
+            for part in chunks(batch):
                 rows, hashes = _features(part.column("text"), restorer)
                 order = np.lexsort((rows, hashes))
                 rows, hashes = rows[order], hashes[order]

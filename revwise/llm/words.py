@@ -36,12 +36,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64.
+
+    Those for a chunk of usual size are kept; a longer text has its own made.
+    """
+    def made(size: int) -> list[np.ndarray]:
+        steps = (np.full(size, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        return [np.multiply.accumulate(np.append(np.uint64(1), step[1:])) for step in steps]
+
+    if n > CHUNK_BYTES + 1:
+        return tuple(made(n))
     if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
+        _powers[:] = made(CHUNK_BYTES + 1)
     return _powers[0][:n], _powers[1][:n]
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from revwise.llm.tables import stored
 
 WEIGHTS = (3, 1, 2)
-BLOCK_WORDS, SHARD_WORDS = 1 << 18, 1 << 25
+# Most room that a shard takes, in bytes of text, and blocks that it holds on average.
+SHARD_BYTES, SHARD_BLOCKS = 1 << 28, 16
 HASH_BITS, BIN_BITS = 40, 12
 
 
@@ -107,25 +108,31 @@ def split_blocks(blocks: DataFrame, depth: int, seed: int) -> DataFrame:
             .select("number", "shard", F.explode(F.sequence("before", F.col("before") + F.col("blocks") - 1)).alias("block")))
 
 
-def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
+def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 1, room: Column | None = None) -> DataFrame:
     """Draw a mix of ``share`` times all words, with sources weighted 3, 1, 2 and so on in order.
 
     ``docs`` has doc_id, source and size (words; null counts as 0) and any other
-    columns. Returns a row for each time a document is taken: row (all columns of
+    columns; ``room`` tells the bytes that a row takes, by default 8 for each word. There
+    are at least as many shards as shuffle partitions, and more where these would grow
+    too large. Returns a row for each time a document is taken: row (all columns of
     ``docs``), copy (from 0), shard, source_size and target, with the rows of a shard
     together and in random order. A source is repeated from its start when its target
     exceeds its size, so copies of documents differ by at most one, and its taken words
     miss the target by at most half a document. The same documents and seed give the
     same mix. Rows that share a doc_id are taken together. Documents without words are
-    taken as often as others around them.
+    taken as often as others around them. No documents give an empty mix.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - HASH_BITS)
     size = F.coalesce("size", F.lit(0)).cast("long")
-    docs = docs.select(F.struct("*").alias("row"), "source", size.alias("size"), place.alias("place"))
-    rows = stored(docs.select("source", "size", "place"), "mix-sizes")
+    room = F.coalesce(8 * F.col("size") if room is None else room, F.lit(0)) + 1
+    docs = docs.select(F.struct("*").alias("row"), "source", size.alias("size"), place.alias("place"), room.cast("long").alias("room"))
+    rows = stored(docs.select("source", "size", "place", "room"), "mix-sizes")
+    docs = docs.drop("room")
     part = F.shiftright("place", HASH_BITS - BIN_BITS)
-    bins = stored(rows.groupBy("source", part.alias("bin")).agg(F.sum("size").alias("size")), "mix-bins")
-    targets = stored(source_targets(bins.groupBy("source").agg(F.sum("size").alias("source_size")), share, most), "mix-targets")
+    bins = stored(rows.groupBy("source", part.alias("bin")).agg(F.sum("size").alias("size"), F.sum("room").alias("room")), "mix-bins")
+    sources = bins.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("room").alias("room"))
+    targets = source_targets(sources, share, most)
+    targets = stored(targets.join(sources.select(F.col("source").alias("of"), "room"), F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-targets")
 
     # Where a source's last, partial pass ends: first the bin, then the document.
     passes = F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)) + 1e-12)
@@ -139,7 +146,10 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 1) -
     last = (last.join(ends, ["number", "bin"]).withColumn("running", running)
             .groupBy("number").agg(F.max(F.when(F.col("running") - F.col("size") / 2 < F.col("rest"), F.col("place") + 1)).alias("after"),
                                    F.min("place").alias("first")))
-    blocks = F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(1)).cast("long")
+    total = targets.agg(F.sum(F.col("room") * F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    depth = math.ceil(math.log2(max(1, partitions, total / SHARD_BYTES)))
+    blocks = F.greatest(F.ceil(F.col("room") / max(1.0, total / (SHARD_BLOCKS << depth))), F.lit(1)).cast("long")
     targets = (targets.join(last, "number", "left").withColumn("until", F.coalesce("after", "first", F.lit(0)))
                .withColumn("blocks", blocks))
 
@@ -148,9 +158,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 1) -
 
     drawn = F.col("passes") * F.col("blocks") + F.when(F.col("until") > 0, block(F.col("until") - 1) + 1).otherwise(0)
     targets = stored(targets.withColumn("drawn", drawn), "mix-targets")
-    words = targets.agg(F.sum("target")).first()[0] or 0
-    shards = split_blocks(targets.where("drawn > 0").select("number", F.col("drawn").alias("blocks")),
-                          max(0, math.ceil(math.log2(max(1, words / SHARD_WORDS)))), seed)
+    shards = split_blocks(targets.where("drawn > 0").select("number", F.col("drawn").alias("blocks")), depth, seed)
 
     taken = (docs.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
              .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes"))))
@@ -160,13 +168,14 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 1) -
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix of all sources takes from every document."""
+    """Words that a mix of all sources takes from every document, and the shards that each of its copies went to."""
     docs = (spark.read.parquet(f"{tables_dir}/documents.parquet")
-            .select("doc_id", "source", word_count(F.col("text")).alias("size")))
+            .select("doc_id", "source", word_count(F.col("text")).alias("size"), F.octet_length("text").alias("bytes")))
     docs = stored(docs, "document-sizes")
-    copies = mix(docs).groupBy("row.doc_id").agg((F.max("copy") + 1).alias("copies"))
+    dealt = mix(docs, room=F.col("bytes")).groupBy("row.doc_id").agg(F.sort_array(F.collect_set(F.struct("copy", "shard"))).alias("dealt"))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, 1.5, 2.0).withColumnRenamed("source", "of").drop("number")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left").drop(copies["doc_id"])
+    shards = F.coalesce(F.col("dealt")["shard"], F.array().cast("array<long>"))
+    return (docs.join(dealt, docs["doc_id"].eqNullSafe(dealt["doc_id"]), "left").drop(dealt["doc_id"])
             .join(targets, F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size(shards)).alias("taken"), shards.alias("shards")))

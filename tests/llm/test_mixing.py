@@ -44,13 +44,12 @@ def test_tree_deals_every_block_once(spark):
 
 
 def test_mix(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
-    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    monkeypatch.setattr(mixing, "SHARD_BYTES", 400)
     rows = [(i, ("big", "mid", "low", None)[min(i % 9, 3)], " a\tb\n" * (i % 7), i, "x") for i in range(400)]
     rows += [rows[5], (None, "mid", None, 0, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copy int, shard string").withColumn("size", word_count(F.col("text")))
     first, again = ([(r.row.doc_id, r["copy"], r.shard) for r in mix(docs).collect()] for _ in range(2))
-    assert sorted(map(str, first)) == sorted(map(str, again)) and len({s for *_, s in first}) > 2
+    assert sorted(map(str, first)) == sorted(map(str, again)) and len({s for *_, s in first}) > 8
     size, sizes, taken = {}, Counter(), defaultdict(int)
     for r in docs.collect():
         size[r.doc_id] = (r.source, r.size)
@@ -61,3 +60,9 @@ def test_mix(spark, monkeypatch):
         assert abs(taken[source] - target) <= 24
     assert max(Counter(d for d, *_ in first if d != 5).values()) <= 2
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_small_mixes_fill_all_partitions(spark):
+    rows = [(i, "ab"[i % 2], 30) for i in range(3000)]
+    dealt = Counter(r.shard for r in mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect())
+    assert len(dealt) >= 8 and max(dealt.values()) < 2 * sum(dealt.values()) / len(dealt)

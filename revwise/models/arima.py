@@ -13,6 +13,10 @@ result is not stationary or not invertible; the service then retries with
 order (1, 1, 3) on the differenced series (no constant, as for differenced
 models), and a series that fails both reports a status instead of failing
 the job.
+
+A parameter row also holds the latest values and residuals, which are all that a
+forecast needs: saved rows are forecast in Spark SQL, without Python and without the
+series.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PRIMARY = (1, 0, 5)
 FALLBACK = (1, 1, 3)
@@ -36,6 +42,12 @@ class ArmaFit:
     se: np.ndarray
     resid: np.ndarray
     n_obs: int
+    mean_se: float = 0.0
+
+    @property
+    def mean(self) -> float:
+        """Mean of the process, which its constant only is without autoregression."""
+        return self.const / (1 - float(self.ar.sum()))
 
 
 class FitError(RuntimeError):
@@ -165,7 +177,12 @@ def fit_arima(y: np.ndarray, order: tuple[int, int, int]) -> ArmaFit:
     except np.linalg.LinAlgError as err:
         raise FitError("singular information matrix") from err
     se = np.sqrt(np.clip(np.diag(cov), 0, None))
-    return ArmaFit(order, float(params[0]) if with_const else 0.0, ar, ma, sigma2, se, e, n_eff)
+    const, mean_se = float(params[0]) if with_const else 0.0, 0.0
+    if with_const:
+        # How the mean, const / (1 - sum(ar)), changes with each parameter carries their covariance over to it.
+        slope = np.concatenate([[1.0], np.full(p, const / (1 - ar.sum())), np.zeros(q)]) / (1 - ar.sum())
+        mean_se = float(np.sqrt(max(slope @ cov @ slope, 0.0)))
+    return ArmaFit(order, const, ar, ma, sigma2, se, e, n_eff, mean_se)
 
 
 def forecast(y: np.ndarray, fit: ArmaFit, horizon: int) -> np.ndarray:
@@ -216,44 +233,52 @@ def _fit_with_fallback(y: np.ndarray) -> tuple[ArmaFit | None, str, bool]:
 
 
 FIT_SCHEMA = ("series_id string, as_of date, status string, arima_order string, used_fallback boolean, "
-              "const double, const_se double, ar array<double>, ma array<double>, sigma2 double, n_obs bigint")
-FORECAST_SCHEMA = "series_id string, as_of date, status string, step int, date date, forecast double"
+              "const double, const_se double, mean double, mean_se double, ar array<double>, ma array<double>, "
+              "sigma2 double, n_obs bigint, level double, recent array<double>, shocks array<double>")
 
 
 def grouped_fit():
-    """``applyInPandas`` function: one parameter row per (series_id, as_of) history."""
+    """``applyInPandas`` function: one parameter row per (series_id, as_of) history.
+
+    ``recent`` and ``shocks`` are the latest values and residuals that the order reaches
+    back to, newest first. For a differenced model ``level`` is the last value itself.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values("date")["revenue"].astype(float).to_numpy()
         fit, status, fallback = fit_with_fallback(y)
-        row = {"series_id": pdf["series_id"].iloc[0], "as_of": pdf["as_of"].iloc[0], "status": status,
-               "used_fallback": fallback, "n_obs": len(y)}
-        if fit is None:
-            row.update(arima_order=None, const=None, const_se=None, ar=None, ma=None, sigma2=None)
-        else:
-            has_const = fit.order[1] == 0
-            row.update(arima_order=str(fit.order), const=fit.const if has_const else None,
-                       const_se=float(fit.se[0]) if has_const else None,
-                       ar=[float(a) for a in fit.ar], ma=[float(m) for m in fit.ma], sigma2=fit.sigma2)
+        row = dict.fromkeys(name.split()[0] for name in FIT_SCHEMA.split(", "))
+        row.update(series_id=pdf["series_id"].iloc[0], as_of=pdf["as_of"].iloc[0], status=status, used_fallback=fallback, n_obs=len(y))
+        if fit is not None:
+            p, d, q = fit.order
+            z = np.diff(y, n=d) if d else y
+            row.update(arima_order=str(fit.order), ar=fit.ar.tolist(), ma=fit.ma.tolist(), sigma2=fit.sigma2,
+                       recent=z[::-1][:p].tolist(), shocks=[*fit.resid[::-1][:q].tolist(), *[0.0] * q][:q])
+            row.update({"level": float(y[-1])} if d else {"const": fit.const, "const_se": float(fit.se[0]),
+                                                          "mean": fit.mean, "mean_se": fit.mean_se})
         return pd.DataFrame([row])
     return run
 
 
-def grouped_forecast(horizon: int = 30):
-    """``applyInPandas`` function: ``horizon`` daily forecasts per (series_id, as_of) history.
+def forecasts(horizon: int = 30) -> Column:
+    """Array of the ``horizon`` next values of a parameter row; future shocks are 0. Null for a failed fit."""
+    def weighted(weights: Column, values: Column) -> Column:
+        return F.aggregate(F.zip_with(weights, values, lambda w, v: w * v), F.lit(0.0), lambda a, b: a + b)
 
-    A series whose fits both fail gets one row with its status and no forecast.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        y = pdf["revenue"].astype(float).to_numpy()
-        fit, status, _ = fit_with_fallback(y)
-        as_of = pdf["as_of"].iloc[0]
-        if fit is None:
-            return pd.DataFrame({"series_id": pdf["series_id"].iloc[:1].to_numpy(), "as_of": as_of, "status": status,
-                                 "step": pd.array([None], dtype="Int32"), "date": None, "forecast": np.nan})
-        fc = forecast(y, fit, horizon)
-        steps = np.arange(1, horizon + 1)
-        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "as_of": as_of, "status": status,
-                             "step": steps.astype("int32"),
-                             "date": [as_of + pd.Timedelta(days=int(s)) for s in steps], "forecast": fc})
-    return run
+    def pushed(value: Column, values: Column) -> Column:
+        return F.slice(F.concat(F.array(value), values), F.lit(1), F.size(values))
+
+    def step(state: Column, _: Column) -> Column:
+        value = F.coalesce("const", F.lit(0.0)) + weighted(F.col("ar"), state["recent"]) + weighted(F.col("ma"), state["shocks"])
+        level = state["level"] + value
+        return F.struct(level.alias("level"), pushed(value, state["recent"]).alias("recent"), pushed(F.lit(0.0), state["shocks"]).alias("shocks"),
+                        F.concat(state["out"], F.array(F.coalesce(level, value))).alias("out"))
+
+    start = F.struct("level", "recent", "shocks", F.array().cast("array<double>").alias("out"))
+    return F.when(F.col("ar").isNotNull(), F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step, lambda state: state["out"]))
+
+
+def forecast_steps(fits: DataFrame, horizon: int = 30) -> DataFrame:
+    """``horizon`` daily forecasts of every parameter row; a failed fit keeps one row with its status and no forecast."""
+    steps = fits.select("series_id", "as_of", "status", F.posexplode_outer(forecasts(horizon)).alias("step", "forecast"))
+    step = F.col("step") + 1
+    return steps.select("series_id", "as_of", "status", step.alias("step"), F.date_add("as_of", step).alias("date"), "forecast")

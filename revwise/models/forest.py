@@ -1,36 +1,41 @@
-"""Random-forest models on the guidance window features.
-
-Per-series models (grid search, holdout, refit, prediction) run as grouped
-Spark tasks with the NumPy forest of ``revwise.models.trees``: each series is
-one group, so the eleven searches run side by side on the cluster. The pooled
-model over all series, with the series as a one-hot feature, is one Spark ML
-pipeline fitted over the whole feature table.
-
-The service's grid is criterion {squared error, absolute error} x trees {10,
-15, 20, 25}, scored by five-fold cross-validated R squared. Trees here split
-on squared error only (as Spark ML's do), so the criterion axis has one
-value.
+"""Random forests on the guidance window features, with Spark ML.
+
+Each of the guidance series, eleven at most, has a forest of its own; a pooled forest
+serves all series together, with the series as a one-hot feature. Spark ML fits a single
+small forest in many short jobs, so the fits of different series and folds are submitted
+side by side and share the cluster.
+
+The number of trees is chosen by the mean R squared of five held-out folds. One forest
+per fold scores all sizes at once, as its first trees are a smaller forest. Spark splits
+on squared error only, so the criterion has one value.
 """
 
 from __future__ import annotations
 
-import time
+import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revwise.models import trees as T
 from revwise.operators.features import FEATURES
 
 TREE_GRID = (10, 15, 20, 25)
 CRITERION = "squared_error"
 N_FOLDS = 5
 SEED = 42
+# Fits submitted at once.
+SIDE_BY_SIDE = 8
+
+
+def side_by_side(fn: Callable, items: Iterable) -> list:
+    """``fn`` of every item, in order, with the Spark jobs of several running together."""
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return list(pool.map(fn, items))
 
 
 def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
@@ -38,86 +43,48 @@ def with_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> Dat
     return rows.withColumn("fold", F.pmod(F.xxhash64("series_id", "date", F.lit(seed)), n_folds).cast("int"))
 
 
-def cv_scores(x: np.ndarray, y: np.ndarray, folds: np.ndarray, trees=TREE_GRID, seed: int = SEED) -> dict:
-    """Mean held-out R squared of every tree count; one forest of max(trees) per fold."""
-    scores = {k: [] for k in trees}
-    for f in np.unique(folds):
-        train, test = folds != f, folds == f
-        if train.sum() < 2 or test.sum() < 2:
-            continue
-        forest = T.fit_forest(x[train], y[train], max(trees), seed + int(f))
-        per_tree = T.tree_predictions(forest, x[test])
-        for k in trees:
-            scores[k].append(T.r2(y[test], per_tree[:k].mean(axis=0)))
-    return {k: float(np.nanmean(v)) if v and not np.all(np.isnan(v)) else float("nan")
-            for k, v in scores.items()}
+def fit_forest(rows: DataFrame, n_trees: int, max_depth: int = 8, seed: int = SEED) -> PipelineModel:
+    """A forest for the rows of one series, which are few enough for one partition."""
+    forest = RandomForestRegressor(labelCol="y", featuresCol="features", featureSubsetStrategy="all", maxDepth=max_depth,
+                                   numTrees=n_trees, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=[*FEATURES], outputCol="features"), forest]).fit(rows.coalesce(1))
 
 
-def choose(scores: dict) -> tuple[int, float]:
-    """Best tree count by R squared; ties go to fewer trees."""
-    ranked = sorted(scores.items(), key=lambda kv: (-(kv[1] if np.isfinite(kv[1]) else -np.inf), kv[0]))
-    return ranked[0]
+def fold_scores(rows: DataFrame, fold: int, grid: tuple[int, ...] = TREE_GRID) -> dict[int, float]:
+    """R squared of every forest size on one fold, learned from the others; empty where either side is too small."""
+    sizes = {r.test: r.n for r in rows.groupBy((F.col("fold") == fold).alias("test")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if min(sizes.get(True, 0), sizes.get(False, 0)) < 2:
+        return {}
+    assembler, forest = fit_forest(rows.where(F.col("fold") != fold), max(grid), seed=SEED + fold).stages
+    scored = assembler.transform(rows.where(F.col("fold") == fold)).select("y", "features")
+    for i, tree in enumerate(forest.trees):
+        scored = tree.setPredictionCol(f"tree_{i}").transform(scored)
+    errors = [F.sum((sum(F.col(f"tree_{i}") for i in range(k)) / k - F.col("y")) ** 2).alias(str(k)) for k in grid]
+    found = scored.agg(F.var_pop("y").alias("spread"), F.count(F.lit(1)).alias("n"), *errors).first()
+    return {k: 1 - found[str(k)] / (found.spread * found.n) for k in grid} if found.spread else {}
 
 
-TUNE_SCHEMA = "series_id string, n_rows bigint, criterion string, num_trees int, cv_r2 double, grid string"
+def choose(scores: dict[int, float]) -> tuple[int, float]:
+    """Best tree count by R squared; ties go to fewer trees."""
+    return min(scores.items(), key=lambda item: (-item[1] if math.isfinite(item[1]) else math.inf, item[0]))
 
 
-def grouped_tune(trees=TREE_GRID):
-    """``applyInPandas`` over one series' rows with a ``fold`` column: its chosen settings."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[list(FEATURES)].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        scores = cv_scores(x, y, pdf["fold"].to_numpy(), trees)
-        k, r2 = choose(scores)
-        grid = ";".join(f"{CRITERION}/{n}={s:.6f}" for n, s in sorted(scores.items()))
-        return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], "n_rows": len(pdf),
-                              "criterion": CRITERION, "num_trees": int(k), "cv_r2": r2, "grid": grid}])
-    return run
+def search(rows: DataFrame, series: list[str], grid: tuple[int, ...] = TREE_GRID) -> dict[str, dict[int, float]]:
+    """Mean R squared over the folds of every forest size, for each series; NaN where no fold could be scored."""
+    tries = [(name, fold) for name in series for fold in range(N_FOLDS)]
+    found = side_by_side(lambda item: fold_scores(rows.where(F.col("series_id") == item[0]), item[1], grid), tries)
+    scores: dict[str, dict[int, float]] = {}
+    for name in series:
+        own = [s for (of, _), s in zip(tries, found, strict=True) if of == name and s]
+        scores[name] = {k: sum(s[k] for s in own) / len(own) if own else math.nan for k in grid}
+    return scores
 
 
+TUNE_SCHEMA = "series_id string, n_rows bigint, criterion string, num_trees int, cv_r2 double, grid string"
 TRAIN_SCHEMA = ("series_id string, as_of date, n_rows bigint, n_test bigint, criterion string, "
                 "num_trees int, cv_r2 double, test_rmse double, runtime double, model string")
 
 
-def grouped_train(trees=TREE_GRID):
-    """``applyInPandas`` over one series' rows with ``fold`` and ``split`` columns.
-
-    Searches the grid on the train split, scores the choice on the test split
-    (RMSE), then refits the chosen forest on every row.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = time.perf_counter()
-        x = pdf[list(FEATURES)].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        test = (pdf["split"] == "test").to_numpy()
-        scores = cv_scores(x[~test], y[~test], pdf["fold"].to_numpy()[~test], trees)
-        k, r2 = choose(scores)
-        holdout = T.fit_forest(x[~test], y[~test], k, SEED)
-        rmse = float(np.sqrt(np.mean((T.predict_forest(holdout, x[test]) - y[test]) ** 2))) if test.any() \
-            else float("nan")
-        final = T.fit_forest(x, y, k, SEED)
-        return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], "as_of": pdf["date"].max(),
-                              "n_rows": len(pdf), "n_test": int(test.sum()), "criterion": CRITERION,
-                              "num_trees": int(k), "cv_r2": r2, "test_rmse": rmse,
-                              "runtime": time.perf_counter() - start, "model": T.forest_json(final)}])
-    return run
-
-
-PREDICT_SCHEMA = "request_id bigint, prediction double"
-
-
-def cogrouped_predict():
-    """``cogroup.applyInPandas``: (requests with features, saved model) of one series."""
-    def run(reqs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if reqs.empty or model.empty:
-            return pd.DataFrame({"request_id": pd.Series([], dtype="int64"),
-                                 "prediction": pd.Series([], dtype="float64")})
-        forest = T.forest_from_json(model["model"].iloc[0])
-        pred = T.predict_forest(forest, reqs[list(FEATURES)].to_numpy(dtype=float))
-        return pd.DataFrame({"request_id": reqs["request_id"].astype("int64"), "prediction": pred})
-    return run
-
-
 def pooled_pipeline(n_trees: int = 25, max_depth: int = 10, seed: int = SEED) -> Pipeline:
     """Spark ML forest over all series, the series one-hot encoded beside the features."""
     indexer = StringIndexer(inputCol="series_id", outputCol="series_index", handleInvalid="keep")

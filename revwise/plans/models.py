@@ -12,11 +12,13 @@ import time
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revwise.functions.columns import ALL_SERIES
 from revwise.models import arima as AR
 from revwise.models import boosting as BT
 from revwise.models import forest as FR
@@ -32,6 +34,7 @@ from revwise.sources import models as MS
 from revwise.sources import runlog, tables
 
 BOOSTED_VERSION = "1.1"
+POOLED_VERSION = "pooled-1.1"
 FOREST_VERSION = "rf-0.1"
 IN_SAMPLE_MAE = "in_sample_mae"
 LAGS = 5
@@ -192,23 +195,69 @@ def answer_requests_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written
 
 
+def train_pooled(rows: DataFrame, root: str) -> GBTRegressionModel:
+    """Fit one Spark ML boosted-tree model to the lag rows of all series, save it and load it back."""
+    gbt = GBTRegressor(labelCol="target", featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.5,
+                       minInstancesPerNode=200, featureSubsetStrategy="0.3", seed=42)
+    gbt.fit(rows).write().save(f"{root}/model")
+    return GBTRegressionModel.load(f"{root}/model")
+
+
+def pooled_rows(series: Series) -> DataFrame:
+    """Every series' rows of five lagged revenues that have a target."""
+    rows = FT.lag_matrix(series.dense(), series.hi).where(F.col("target").isNotNull())
+    return rows.withColumn("features", array_to_vector("lags"))
+
+
 def fit_pooled_boosted_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One Spark ML boosted-tree regressor over every series' five-lag rows.
 
     Returns each training row with the model's prediction; the model is saved.
     """
-    s = load_series(spark, sf_dir)
-    rows = FT.lag_matrix(s.dense(), s.hi).where(F.col("target").isNotNull())
-    rows = rows.withColumn("features", array_to_vector("lags"))
-    gbt = GBTRegressor(labelCol="target", featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.5,
-                       minInstancesPerNode=200, featureSubsetStrategy="0.3", seed=42)
-    model = gbt.fit(rows)
-    model.write().save(f"{work_dir(spark, 'fit_pooled_boosted_lags')}/model")
+    rows = pooled_rows(load_series(spark, sf_dir))
+    model = train_pooled(rows, work_dir(spark, "fit_pooled_boosted_lags"))
     return model.transform(rows).select("series_id", "date", "target", "prediction")
 
 
+def pooled_forecasts(lags: DataFrame, model: GBTRegressionModel | None, horizon: int = 30) -> DataFrame:
+    """``horizon`` daily forecasts per row of ``lags`` (series_id, as_of, lags), all from one model.
+
+    Every step predicts the next day of all series at once and pushes it into their latest
+    values. Steps build one on the other, so the rows, one per series, are checkpointed
+    every few steps. Without a model the forecasts are null.
+    """
+    rows = lags.withColumn("out", F.array().cast("array<double>"))
+    for step in range(1, horizon + 1):
+        if model is None:
+            rows = rows.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            rows = model.transform(rows.withColumn("features", array_to_vector("lags"))).drop("features")
+        following = F.array("prediction")
+        rows = rows.select("series_id", "as_of", F.concat(F.slice("lags", 2, LAGS - 1), following).alias("lags"), F.concat("out", following).alias("out"))
+        if step % 5 == 0:
+            rows = materialize(rows)
+    steps = rows.select("series_id", "as_of", F.posexplode("out").alias("step", "forecast"))
+    return steps.select("series_id", "as_of", (F.col("step") + 1).alias("step"), F.date_add("as_of", F.col("step") + 1).alias("date"), "forecast")
+
+
+def forecast_pooled_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each series' next 30 days from one boosted-tree model that was trained on all series and saved."""
+    s, root = load_series(spark, sf_dir), work_dir(spark, "forecast_pooled_boosted")
+    start = time.perf_counter()
+    rows = materialize(pooled_rows(s))
+    model = None if rows.isEmpty() else train_pooled(rows, root)
+    trained = spark.range(1).select(F.lit(ALL_SERIES).alias("country"), s.hi.alias("as_of"))
+    runlog.append_train_log(materialize(trained), f"{root}/logs", country=F.col("country"), entry_date=F.col("as_of"),
+                            model_version=POOLED_VERSION, runtime=F.lit(time.perf_counter() - start))
+    return pooled_forecasts(MA.origin_windows(s.daily, last_day_origins(s), n_steps=LAGS), model)
+
+
+ARIMA_VERSION = "arima-1.0"
+
+
 def arima_fits(series: Series, origins: DataFrame) -> DataFrame:
-    return _grouped(origin_histories(series, origins), AR.grouped_fit(), AR.FIT_SCHEMA)
+    """Parameter rows of every origin, written once: fits are the costly part of all that follows."""
+    return materialize(_grouped(origin_histories(series, origins), AR.grouped_fit(), AR.FIT_SCHEMA))
 
 
 def fit_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -218,14 +267,13 @@ def fit_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def forecast_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """30 daily ARIMA forecasts per series after its last day."""
-    s = load_series(spark, sf_dir)
-    return _grouped(origin_histories(s, last_day_origins(s)), AR.grouped_forecast(), AR.FORECAST_SCHEMA)
+    """30 daily ARIMA forecasts per series after its last day, from the stored parameters of one fit."""
+    return AR.forecast_steps(fit_arima(spark, sf_dir))
 
 
 def arima_standard_error(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Standard error of the fitted constant of each series' ARIMA model."""
-    return fit_arima(spark, sf_dir).select("series_id", "as_of", "status", "arima_order", "const", "const_se")
+    """Standard errors of the fitted constant and of the process mean of each series' ARIMA model."""
+    return fit_arima(spark, sf_dir).select("series_id", "as_of", "status", "arima_order", "const", "const_se", "mean", "mean_se")
 
 
 def boosted_totals(series: Series, origins: DataFrame) -> DataFrame:
@@ -235,8 +283,8 @@ def boosted_totals(series: Series, origins: DataFrame) -> DataFrame:
 
 def arima_totals(series: Series, origins: DataFrame) -> DataFrame:
     """ARIMA 30-day total of every origin; null where no fit succeeded."""
-    paths = _grouped(origin_histories(series, origins), AR.grouped_forecast(), AR.FORECAST_SCHEMA)
-    return paths.groupBy("series_id", "as_of").agg(F.sum("forecast").alias("forecast_total"))
+    total = F.aggregate(AR.forecasts(), F.lit(0.0), lambda a, b: a + b)
+    return arima_fits(series, origins).select("series_id", "as_of", total.alias("forecast_total"))
 
 
 def moving_average_totals(series: Series, origins: DataFrame) -> DataFrame:
@@ -275,26 +323,53 @@ def _forest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize(FT.feature_matrix(FT.series_collection(tables.invoice_lines(spark, sf_dir))))
 
 
+def _series_sizes(rows: DataFrame) -> dict[str, Row]:
+    """Rows and last day of every series; the guidance series are eleven at most."""
+    sizes = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"), F.max("date").alias("as_of"))
+    return {r.series_id: r for r in sizes.orderBy("series_id").collect()}
+
+
 def tune_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each guidance series' forest criterion and tree count by five-fold CV R squared."""
     rows = FR.with_folds(_forest_rows(spark, sf_dir))
-    rows = rows.repartition(fit_partitions(rows), "series_id")
-    single_threaded_workers(spark)
-    return rows.groupBy("series_id").applyInPandas(FR.grouped_tune(), FR.TUNE_SCHEMA)
+    sizes, found = _series_sizes(rows), []
+    for name, scores in FR.search(rows, list(sizes)).items():
+        grid = ";".join(f"{FR.CRITERION}/{n}={s:.6f}" for n, s in scores.items())
+        found.append((name, sizes[name].n_rows, FR.CRITERION, *FR.choose(scores), grid))
+    return spark.createDataFrame(found, FR.TUNE_SCHEMA)
 
 
 def train_forests(spark: SparkSession, rows: DataFrame, root: str, version: str = FOREST_VERSION,
                   is_test: bool = False) -> DataFrame:
-    """Search, score, refit, save and log one forest per series of ``rows``."""
-    split = FT.split_rows(rows, 0.25, seed=42)
-    prepared = FR.with_folds(rows.join(split, ["series_id", "date"]))
-    prepared = prepared.repartition(fit_partitions(prepared), "series_id")
-    single_threaded_workers(spark)
-    trained = prepared.groupBy("series_id").applyInPandas(FR.grouped_train(), FR.TRAIN_SCHEMA)
+    """Search, score, refit, save and log one forest per series of ``rows``.
+
+    The grid is searched on the train split and the choice scored on the test split; a
+    forest of that size is then fitted to every row and saved. The model store keeps the
+    path of each.
+    """
+    start = time.perf_counter()
+    rows = materialize(FR.with_folds(rows.join(FT.split_rows(rows, 0.25, seed=42), ["series_id", "date"])))
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    sizes = _series_sizes(rows)
+    chosen = {name: FR.choose(scores) for name, scores in FR.search(train, list(sizes)).items()}
+    folder = work_dir(spark, "forests")
+
+    def fit(item: tuple[int, str]) -> tuple:
+        number, name = item
+        own, (n_trees, r2) = F.col("series_id") == name, chosen[name]
+        scored = (None, 0)
+        if not train.where(own).isEmpty():
+            error = F.col("prediction") - F.col("y")
+            scored = FR.fit_forest(train.where(own), n_trees).transform(test.where(own)).agg(F.sqrt(F.avg(error * error)), F.count(F.lit(1))).first()
+        path = f"{folder}/{number}"
+        FR.fit_forest(rows.where(own), n_trees).write().save(path)
+        return (name, sizes[name].as_of, sizes[name].n_rows, scored[1], FR.CRITERION, n_trees, r2, scored[0], time.perf_counter() - start, path)
+
+    trained = spark.createDataFrame(FR.side_by_side(fit, enumerate(sizes)), FR.TRAIN_SCHEMA)
     MS.save_model_rows(trained, f"{root}/models", "forest", version, is_test)
     saved = MS.load_model_rows(spark, f"{root}/models", "forest", version, is_test)
     runlog.append_train_log(saved, f"{root}/logs", country=F.col("series_id"), entry_date=F.col("as_of"),
-                            model_version=version, runtime=F.col("runtime"), val_mae=None,
+                            model_version=version, runtime=F.col("runtime"), val_mae=F.col("test_rmse"),
                             error_kind=F.lit("holdout_rmse"), is_test=is_test)
     return saved
 
@@ -307,26 +382,38 @@ def train_forest_per_series(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "test_rmse", F.col("version").alias("model_version"), "runtime")
 
 
+def forest_predictions(features: DataFrame, models: DataFrame) -> DataFrame:
+    """(series_id, as_of, prediction) of feature rows by the saved forest of their series.
+
+    ``models`` has series_id and model, the path of a saved pipeline; there are eleven at
+    most. Each is loaded and scores its series' rows, however many, in Spark. Series
+    without a model have no row.
+    """
+    scored = features.select("series_id", "as_of", F.lit(None).cast("double").alias("prediction")).limit(0)
+    for row in models.select("series_id", "model").collect():
+        own = features.where(F.col("series_id") == row.series_id)
+        scored = scored.union(PipelineModel.load(row.model).transform(own).select("series_id", "as_of", "prediction"))
+    return scored
+
+
 def predict_forest_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's next 30-day revenue from its series' saved forest, logged.
 
-    The forests are trained and saved first; each series' requests then meet
-    that series' model in one cogrouped task.
+    The forests are trained and saved first. Requests for the same series and day share
+    one prediction.
     """
     root = work_dir(spark, "predict_forest_requests")
     train_forests(spark, _forest_rows(spark, sf_dir), root)
     models = MS.load_model_rows(spark, f"{root}/models", "forest", FOREST_VERSION)
     reqs = request_feature_rows(spark, sf_dir)
-    found = reqs.where("found")
-    preds = found.groupBy("series_id").cogroup(models.select("series_id", "model").groupBy("series_id")) \
-        .applyInPandas(FR.cogrouped_predict(), FR.PREDICT_SCHEMA)
+    distinct = materialize(reqs.where("found").select("series_id", "as_of", *FT.FEATURES).dropDuplicates(["series_id", "as_of"]))
     start = time.perf_counter()
-    answers = reqs.join(preds, "request_id", "left").select(
+    answers = reqs.join(forest_predictions(distinct, models), ["series_id", "as_of"], "left").select(
         "request_id", "series_id", "as_of", "found", F.col("prediction").alias("forecast_total"),
-        F.when(F.col("found"), F.lit(FOREST_VERSION)).alias("model_version"))
+        F.when(F.col("prediction").isNotNull(), F.lit(FOREST_VERSION)).alias("model_version"))
     answers.write.parquet(f"{root}/answers")
     written = spark.read.parquet(f"{root}/answers")
-    runlog.append_predict_log(written.where("found"), f"{root}/logs", forecast=F.col("forecast_total"),
+    runlog.append_predict_log(written.where("forecast_total IS NOT NULL"), f"{root}/logs", forecast=F.col("forecast_total"),
                               country=F.col("series_id"), entry_date=F.col("as_of"),
                               model_version=FOREST_VERSION, runtime=time.perf_counter() - start)
     return written
@@ -339,16 +426,15 @@ def pooled_forest_all_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     squared per series and for all rows together (series_id null).
     """
     rows = _forest_rows(spark, sf_dir)
-    split = FT.split_rows(rows, 0.25, seed=42)
-    data = rows.join(split, ["series_id", "date"])
-    model = FR.pooled_pipeline().fit(data.where(F.col("split") == "train"))
-    model.write().save(f"{work_dir(spark, 'pooled_forest_all_series')}/model")
-    scored = model.transform(data.where(F.col("split") == "test"))
+    data = rows.join(FT.split_rows(rows, 0.25, seed=42), ["series_id", "date"])
+    FR.pooled_pipeline().fit(data.where(F.col("split") == "train")).write().save(
+        path := f"{work_dir(spark, 'pooled_forest_all_series')}/model")
+    return held_out_errors(PipelineModel.load(path).transform(data.where(F.col("split") == "test")))
+
+
+def held_out_errors(scored: DataFrame) -> DataFrame:
+    """Errors of ``prediction`` against ``y`` per series and for all rows together (series_id null)."""
     err = F.col("prediction") - F.col("y")
-    per_series = scored.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_test"), F.sum(err * err).alias("_sse"), F.avg(F.abs(err)).alias("test_mae"),
-        F.sum(F.col("y") * F.col("y")).alias("_syy"), F.avg("y").alias("_my"))
-    ss_tot = F.col("_syy") - F.col("n_test") * F.col("_my") * F.col("_my")
-    return per_series.select(
-        "series_id", "n_test", F.sqrt(F.col("_sse") / F.col("n_test")).alias("test_rmse"), "test_mae",
-        F.when(ss_tot > 0, 1 - F.col("_sse") / ss_tot).alias("test_r2"))
+    return scored.rollup("series_id").agg(
+        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("test_rmse"), F.avg(F.abs(err)).alias("test_mae"),
+        F.when(F.var_pop("y") > 0, 1 - F.avg(err * err) / F.var_pop("y")).alias("test_r2"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revwise.llm.mixing import mix, word_count
 from revwise.llm.near_duplicates import near_duplicates
 from revwise.llm.packing import pack
-from revwise.llm.secrets import mask_secrets
+from revwise.llm.secrets import secret_mask
 from revwise.llm.tables import stored
 from revwise.llm.toxicity import THRESHOLD, learn_scores
 
@@ -34,14 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked."""
-    docs = docs.withColumn("text", mask_secrets("text"))
+    docs = docs.withColumn("text", secret_mask(docs)("text"))
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the sources' target weights, up to twice each."""
     sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix(sized).select("row.document.*")
+    return mix(sized, room=F.octet_length("document.text")).select("row.document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

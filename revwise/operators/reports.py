@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revwise.functions.columns import count_sum, line_date, money_sum, week_end
+from revwise.functions.columns import ALL_SERIES, clean_invoice, count_sum, line_date, money_sum, week_end
 from revwise.operators.ranking import global_row_number, small_row_number
+from revwise.operators.series import with_date
 from revwise.session import materialize
 
 OTHER_COUNTRIES = "other countries"
@@ -181,3 +182,28 @@ def lines_by_date(lines: DataFrame) -> DataFrame:
     """
     dated = lines.select(line_date().alias("date"), *[c for c in lines.columns if c not in ("year", "month", "day")])
     return global_row_number(dated, [F.asc("date"), F.xxhash64(*dated.columns)], "line_no", first=0, kind="long")
+
+
+def cancellation_totals(lines: DataFrame) -> DataFrame:
+    """Daily revenue per country, with cancellations moved to the day of the sale that they reverse.
+
+    A line whose invoice starts with C is a cancellation. Its sale is the invoice named by
+    the rest's digits, of any country; the cancellation counts on the sale's first day if
+    that is before its own. Returns series_id, date, booked (sums by the lines' own dates),
+    kept (by the dates on which they count) and unmatched (cancellations without a sale).
+    Cancellations and sales shrink to one row per day and invoice before they meet.
+    """
+    dated = with_date(lines).select("country", "date", "invoice", "price")
+    is_cancelled = F.col("invoice").startswith("C")
+    booked = dated.groupBy("country", "date").agg(money_sum("price").alias("booked"))
+    cancelled = (dated.where(is_cancelled).groupBy("country", "date", clean_invoice("invoice").alias("sale"))
+                 .agg(money_sum("price").alias("amount")))
+    sales = dated.where(F.col("invoice").rlike("^[0-9]+$")).groupBy(F.col("invoice").alias("sale")).agg(F.min("date").alias("sold"))
+    matched = cancelled.join(sales, "sale", "left")
+    none, amount = F.lit(0).cast("decimal(28,2)"), F.col("amount")
+    moves = F.when(F.col("sold") < F.col("date"), F.array(F.struct("date", (-amount).alias("kept")), F.struct(F.col("sold").alias("date"), amount.alias("kept"))))
+    parts = [booked.select("country", "date", "booked", F.col("booked").alias("kept"), none.alias("unmatched")),
+             matched.select("country", F.inline(moves)).select("country", "date", none, "kept", none),
+             matched.where("sold IS NULL").select("country", "date", none, none, "amount")]
+    both = parts[0].union(parts[1]).union(parts[2]).withColumn("series_id", F.explode(F.array("country", F.lit(ALL_SERIES))))
+    return both.groupBy("series_id", "date").agg(*(money_sum(c).alias(c) for c in ("booked", "kept", "unmatched")))

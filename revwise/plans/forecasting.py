@@ -235,3 +235,30 @@ origins AS (
 SELECT series_id, as_of, forecast_total, CAST(trunc(forecast_total) AS BIGINT) AS horizon_total
 FROM ma
 """
+
+
+def forecast_with_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each series' 30-day moving-average total with its standard error and likely range from past errors."""
+    return MA.forecast_range(load_series(spark, sf_dir).dense())
+
+
+FORECAST_WITH_RANGE_SQL = f"""
+WITH RECURSIVE {LINES_CTE},
+origins AS (SELECT series_id, date AS as_of FROM dense),
+{ma_recursion_cte("origins")},
+errors AS (
+  SELECT m.series_id, m.as_of, a.actual - m.forecast_total AS e,
+         row_number() OVER (PARTITION BY m.series_id ORDER BY a.actual - m.forecast_total) AS place,
+         count(*) OVER (PARTITION BY m.series_id) AS n
+  FROM ma m JOIN (
+    SELECT series_id, date, CAST(sum(revenue) OVER w AS DOUBLE) AS actual, count(*) OVER w AS days FROM dense
+    WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING)) a
+  ON a.series_id = m.series_id AND a.date = m.as_of AND a.days = 30
+  WHERE m.as_of >= (SELECT lo FROM bounds) + 4
+)
+SELECT m.series_id, m.as_of, m.forecast_total, count(e.e) AS n_origins, avg(e.e) AS bias, sqrt(avg(e.e * e.e)) AS standard_error,
+       m.forecast_total + min(e.e) FILTER (100 * e.place >= 5 * e.n) AS low,
+       m.forecast_total + min(e.e) FILTER (100 * e.place >= 95 * e.n) AS high
+FROM ma m LEFT JOIN errors e ON e.series_id = m.series_id
+WHERE m.as_of = (SELECT hi FROM bounds) GROUP BY m.series_id, m.as_of, m.forecast_total
+"""

@@ -9,8 +9,9 @@ from revwise.functions.columns import (clean_invoice, country_slug, date_label,
 from revwise.operators import approx as A
 from revwise.operators import reports as R
 from revwise.operators import series as S
-from revwise.operators.stats import pooled_ttest
+from revwise.operators.stats import lagged_change_correlation, pooled_ttest
 from revwise.plans.common import LINES_CTE, load_series
+from revwise.session import materialize
 from revwise.sources import tables
 
 
@@ -294,6 +295,52 @@ def two_sample_ttest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
+def views_and_later_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether days on which views rise bring more revenue, on that day or up to 30 days later, per series."""
+    return lagged_change_correlation(load_series(spark, sf_dir).dense(), "views", "revenue")
+
+
+VIEWS_AND_LATER_REVENUE_SQL = f"""
+WITH {LINES_CTE},
+changes AS (
+  SELECT series_id, date, CAST(views - lag(views, 7) OVER w AS DOUBLE) AS x, CAST(revenue - lag(revenue, 7) OVER w AS DOUBLE) AS y
+  FROM dense WINDOW w AS (PARTITION BY series_id ORDER BY date)
+),
+pairs AS (
+  SELECT k.series_id, l.lag, a.x, b.y FROM keys k CROSS JOIN (SELECT CAST(unnest(range(31)) AS INTEGER) AS lag) l
+  LEFT JOIN (changes a JOIN changes b ON a.series_id = b.series_id AND a.x IS NOT NULL AND b.y IS NOT NULL AND b.date BETWEEN a.date AND a.date + 30)
+  ON a.series_id = k.series_id AND b.date = a.date + l.lag
+)
+SELECT series_id, lag, count(x) AS n_days, CASE WHEN max(x) > min(x) AND max(y) > min(y) THEN corr(x, y) END AS correlation,
+       CASE WHEN max(x) > min(x) THEN covar_pop(x, y) / var_pop(x) END AS slope
+FROM pairs GROUP BY series_id, lag
+"""
+
+
+def net_cancellations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily revenue with every cancellation booked on the day of the sale that it reverses, per series."""
+    totals = materialize(R.cancellation_totals(_lines(spark, sf_dir)))
+    return S.densify(totals, *S.calendar_bounds(totals), dict.fromkeys(("booked", "kept", "unmatched"), "decimal(28,2)"))
+
+
+NET_CANCELLATIONS_SQL = f"""
+WITH {LINES_CTE},
+sales AS (SELECT invoice, min(date) AS sold FROM lines WHERE NOT starts_with(invoice, 'C') GROUP BY invoice),
+counted AS (
+  SELECT l.country, l.date, l.price, starts_with(l.invoice, 'C') AND s.sold IS NULL AS unmatched,
+         CASE WHEN s.sold < l.date THEN s.sold ELSE l.date END AS counts_on
+  FROM lines l LEFT JOIN sales s ON starts_with(l.invoice, 'C') AND s.invoice = regexp_replace(l.invoice, '[^0-9]', '', 'g') AND s.invoice <> ''
+),
+sums AS (
+  SELECT country, date, price AS booked, 0 AS kept, CASE WHEN unmatched THEN price ELSE 0 END AS unmatched FROM counted
+  UNION ALL SELECT country, counts_on, 0, price, 0 FROM counted
+)
+SELECT d.series_id, d.date, CAST(coalesce(sum(booked), 0) AS DECIMAL(28,2)) AS booked, CAST(coalesce(sum(kept), 0) AS DECIMAL(28,2)) AS kept,
+       CAST(coalesce(sum(unmatched), 0) AS DECIMAL(28,2)) AS unmatched
+FROM dense d LEFT JOIN sums s ON s.date = d.date AND d.series_id IN (s.country, 'all') GROUP BY d.series_id, d.date
+"""
+
+
 def approx_streams_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketched count of distinct streams bought per country."""
     return A.approx_streams_per_country(_lines(spark, sf_dir))

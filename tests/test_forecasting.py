@@ -20,6 +20,7 @@ CASES = [
     (P.backtest_error_metrics, P.BACKTEST_ERROR_METRICS_SQL, ["series_id"]),
     (P.resample_30_day, P.RESAMPLE_30_DAY_SQL, ["series_id", "bucket_start"]),
     (P.forecast_all_month_ends, P.FORECAST_ALL_MONTH_ENDS_SQL, ["series_id", "as_of"]),
+    (P.forecast_with_range, P.FORECAST_WITH_RANGE_SQL, ["series_id"]),
 ]
 
 
@@ -96,3 +97,10 @@ def test_moving_average_backtest_of_one_to_150(spark):
     assert [r.actual for r in scored] == [2265.0, 3165.0, 4065.0]
     assert [round(r.forecast, 4) for r in scored] == [1759.2222, 2659.2222, 3559.2222]
     assert round(scored[0].mae, 4) == 505.7778
+
+
+def test_range_without_past_origins_is_null(spark):
+    row = MA.forecast_range(_series(spark, [3.0] * 34)).first()
+    assert (row.forecast_total, row.n_origins, row.bias, row.low) == (90.0, 0, None, None)
+    row = MA.forecast_range(_series(spark, [3.0] * 35)).first()
+    assert (row.n_origins, row.standard_error, row.low, row.high) == (1, 0.0, 90.0, 90.0)

@@ -31,6 +31,8 @@ CASES = [
     (P.dense_daily_series, P.DENSE_DAILY_SERIES_SQL, ["series_id", "date"]),
     (P.daily_activity, P.DAILY_ACTIVITY_SQL, ["series_id", "date"]),
     (P.monthly_country_activity, P.MONTHLY_COUNTRY_ACTIVITY_SQL, ["series_id", "year_month"]),
+    (P.views_and_later_revenue, P.VIEWS_AND_LATER_REVENUE_SQL, ["series_id", "lag"]),
+    (P.net_cancellations, P.NET_CANCELLATIONS_SQL, ["series_id", "date"]),
 ]
 
 
@@ -181,3 +183,13 @@ def test_lines_are_numbered_by_date(spark, sf_small):
     rows = P.sort_by_date(spark, sf_small).orderBy("line_no").select("line_no", "date").collect()
     assert [r.line_no for r in rows] == list(range(lines.count()))
     assert all(a.date <= b.date for a, b in zip(rows, rows[1:]))
+
+
+def test_cancellations_move_to_the_first_day_of_their_sale(spark):
+    rows = [("Norway", 1, "7", "10", 5), ("Chile", 1, "7", "3", 4), ("Norway", 1, "C7", "-6", 9), ("Norway", 1, "C-7", None, 9),
+            ("Norway", 1, "C8", "-2", 9), ("Norway", 1, "C", "-1", 9), ("Norway", 1, "C9", "-5", 6), ("Norway", 1, "9", "5", 8)]
+    lines = spark.createDataFrame([(c, n, i, p and Decimal(p), "s", 1, 2024, 2, day) for c, n, i, p, day in rows], LINE_SCHEMA)
+    got = {(r.series_id, r.date.day): tuple(map(int, (r.booked, r.kept, r.unmatched))) for r in R.cancellation_totals(lines).collect()}
+    assert got["Norway", 9] == (-9, -3, -3) and got["Norway", 4] == (0, -6, 0) and got["Chile", 4] == (3, 3, 0)
+    assert got["Norway", 6] == (-5, -5, 0)  # its sale is later
+    assert got["all", 4] == (3, -3, 0) and sum(v[0] for k, v in got.items() if k[0] == "all") == sum(v[1] for k, v in got.items() if k[0] == "all")

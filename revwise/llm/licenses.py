@@ -35,7 +35,8 @@ _GNU_TEXT = ("GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc.
 _CC_TEXT = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
             "Creative Commons {} 4.0 International Public License")
 
-# Notices that name a licence, by its SPDX identifier. Long licence texts are known by their opening.
+# Notices that name a licence, by its SPDX identifier. Long licence texts are known by their opening and by later
+# passages that are their own, so copies without the opening, or of a part alone, are found too.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -75,6 +76,20 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", _CC_TEXT.format("Attribution-NonCommercial")),
     ("CC-BY-NC-ND-4.0", _CC_TEXT.format("Attribution-NonCommercial-NoDerivatives")),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GPL-3.0", "\"This License\" refers to version 3 of the GNU General Public License."),
+    ("AGPL-3.0", "\"This License\" refers to version 3 of the GNU Affero General Public License."),
+    ("LGPL-3.0", "As used herein, \"this License\" refers to version 3 of the GNU Lesser General Public License, and the \"GNU GPL\" refers to "
+                 "version 3 of the GNU General Public License."),
+    ("GPL-2.0", "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be "
+                "distributed under the terms of this General Public License."),
+    ("LGPL-2.1", "This License Agreement applies to any software library or other program which contains a notice placed by the copyright holder "
+                 "or other authorized party saying it may be distributed under the terms of this Lesser General Public License"),
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document."),
+    ("Apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
+                   "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of"),
+    ("MPL-2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("CC0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of "
+                "Affirmer's Copyright and Related Rights"),
 )
 
 

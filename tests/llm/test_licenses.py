@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -57,3 +58,42 @@ def test_notices(spark):
     assert got[n][0].dice == pytest.approx(dice(changed, "This work is licensed under the GNU General Public License, version 3."))
     assert [got[i] for i in range(n + 1, len(texts))] == [[]] * 4
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def best_passages(text, templates, threshold):
+    """Every run of words against every template; the best come first, and later ones may not overlap them."""
+    words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"\w+", text)]
+    found = []
+    for number, (_, template) in enumerate(templates):
+        for i in range(len(words)):
+            for j in range(i + 1, len(words)):
+                score = dice(template, " ".join(w for w, *_ in words[i:j + 1]))
+                if score >= threshold:
+                    found.append((-score, i - j, number, i, j))
+    chosen = []
+    for one in sorted(found):
+        if all(one[4] - 1 < c[3] or c[4] - 1 < one[3] for c in chosen):
+            chosen.append(one)
+    return sorted((words[i][1], words[j][2], templates[number][0], -score) for score, _, number, i, j in chosen)
+
+
+def test_passages_match_an_exhaustive_search(spark):
+    templates = (("A", "free to use and share by all"), ("B", "free to use"), ("C", "share share share alike and alike"))
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices("free to use and share by all alike now".split(), k=pick.randrange(30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_licenses(docs, templates, 0.7).collect():
+        got = [(f.start, f.end, f.license, pytest.approx(f.dice)) for f in r.licenses]
+        assert got == best_passages(texts[r.doc_id], templates, 0.7)
+
+
+def test_licence_texts_without_their_opening(spark):
+    text = """  0. Definitions.
+
+  "This License" refers to version 3 of the GNU General Public License.
+
+  "Copyright" also means copyright-like laws that apply to other kinds of works"""
+    apache = """      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document."""
+    docs = spark.createDataFrame([(0, text), (1, apache)], "doc_id long, text string")
+    assert {r.doc_id: [f.license for f in r.licenses] for r in find_licenses(docs).collect()} == {0: ["GPL-3.0"], 1: ["Apache-2.0"]}

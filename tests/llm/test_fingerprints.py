@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from revwise.llm.fingerprints import INNER, OUTER, anchors, edited_fingerprints, fingerprint, likeness
+from revwise.llm.fingerprints import INNER, KEPT, OUTER, anchors, edited_fingerprints, fingerprint, likeness
 
 
 def words(seed, n):
@@ -24,6 +24,42 @@ def test_anchors_depend_on_their_run_alone():
     assert INNER < OUTER
 
 
+def naive_anchors(text):
+    """Runs of ``OUTER`` signs whose inner run with the smallest hash is their first or last."""
+    def inner(run):
+        value = ord(run[0])
+        for c in run[1:]:
+            value = (value * 0x01000193 + ord(c)) % 2**32
+        value = (value ^ value >> 15) * 0x2C1B3C6D % 2**32
+        return value ^ value >> 12
+
+    for i in range(len(text) - OUTER + 1):
+        hashes = [inner(text[j:j + INNER]) for j in range(i, i + OUTER - INNER + 1)]
+        if min(hashes) in (hashes[0], hashes[-1]):
+            yield text[i:i + OUTER]
+
+
+def naive_likeness(x, y):
+    """Longest common subsequence over the number of anchors that either side has, among the smallest."""
+    both = sorted({*x, *y})[:KEPT if KEPT in (len(x), len(y)) else None]
+    x, y = ([a for a in side if a in both] for side in (x, y))
+    lengths = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i, a in enumerate(x):
+        for j, b in enumerate(y):
+            lengths[i + 1][j + 1] = lengths[i][j] + 1 if a == b else max(lengths[i][j + 1], lengths[i + 1][j])
+    return lengths[-1][-1] / len(both)
+
+
+def test_anchors_and_likeness_match_naive_versions():
+    for seed in range(12):
+        text = words(seed, 20 + 12 * seed)
+        runs, found = list(naive_anchors(text)), anchors(np.frombuffer(text.encode("utf-32-le"), "<u4")).tolist()
+        assert len(runs) == len(found) and len(set(zip(runs, found))) == len(set(runs)) == len(set(found))
+        other = text[:len(text) - len(text) // 4] + words(seed + 50, 99)[:len(text) // 4]
+        x, y = fingerprint(text), fingerprint(other)
+        assert likeness(x, y) == naive_likeness(x.tolist(), y.tolist())
+
+
 def test_likeness_follows_shared_text():
     text, other = words(2, 1500), words(3, 1500)
     half = likeness(fingerprint(text), fingerprint(text[:len(text) // 2] + other[:len(text) // 2]))

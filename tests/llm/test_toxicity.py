@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
-from revwise.llm.toxicity import Restorer, learn_scores, letter_counts, letter_model, toxicity_scores
+from revwise.llm.toxicity import LOOKALIKES, SHORTENED, Restorer, learn_scores, letter_counts, letter_model, toxicity_scores
 
 INSULTS = ["blockhead", "numbskull", "dimwit"]
 DISGUISED = ["bl0ckh3ad", "n u m b s k u l l", "diiimwit", "d1mw1t"]
@@ -38,6 +40,33 @@ def test_restored_words(tables):
     assert restorer.words("") == [] and restorer.restore("***") == ""
 
 
+def test_restored_words_match_all_letter_choices(tables):
+    model = letter_model(letter_counts(tables[0]))
+    restorer = Restorer(model)
+
+    def chance(letters, cost):
+        codes = [26, 26, 26, *(ord(c) - 97 for c in letters), 26]
+        return cost + sum(model[tuple(codes[i:i + 4])] for i in range(len(codes) - 3))
+
+    def expansions(word):
+        parts = []
+        for run in re.finditer(r"(.)\1*", word):
+            letters = run[1] if run[1].isalpha() else LOOKALIKES.get(run[1], "")
+            parts.append([(c * n, SHORTENED * (n == 1 and len(run[0]) == 2)) for c in letters for n in {1: (1,), 2: (2, 1)}.get(len(run[0]), (1, 2))] or [("", 0.0)])
+            if run[1] == "!" and run.end() == len(word):
+                parts[-1].append(("", 0.0))
+        return product(*parts)
+
+    pick = random.Random(2)
+    for _ in range(150):
+        word = "".join(pick.choices("trevi1!|35$a0", k=pick.randrange(1, 8)))
+        scores = {}
+        for parts in expansions(word):
+            letters = "".join(text for text, _ in parts)
+            scores[letters] = max(scores.get(letters, -np.inf), chance(letters, sum(cost for _, cost in parts)))
+        assert scores[restorer.best(word)] == pytest.approx(max(scores.values()))
+
+
 def test_held_out_documents(tables):
     docs, labels = tables
     rows = toxicity_scores(docs, labels).collect()

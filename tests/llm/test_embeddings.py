@@ -42,3 +42,18 @@ def test_no_rows_and_no_usable_vectors(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, [0.0], "x")], SCHEMA)
     assert sorted(map(str, map(tuple, near_duplicate_vectors(docs).collect()))) == ["(1, 0, 1, True)", "(None, 0, None, True)"]
     assert near_duplicate_vectors(docs.limit(0)).count() == 0
+
+
+def test_tiles_of_clustered_vectors_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 40)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(16, 12))
+    rows = [(i, (centres[i % 16] + rng.normal(size=12) * 0.12).tolist(), "x") for i in range(640)]
+    shipped = []
+    monkeypatch.setattr(embeddings, "_blocks", lambda *a, blocks=embeddings._blocks: shipped.append(blocks(*a)) or shipped[-1])
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    x = np.array([r[1] for r in rows])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist())) and links.sum() > 1000
+    assert shipped[0][0].count() < 640 * 16 / 2  # all pairs of 16 blocks would take each vector 16 times

@@ -37,3 +37,16 @@ def test_stages(spark, scratch):
     masked = [r for r in kept["secrets"] if "password" in (r.text or "") or "[secret]" in (r.text or "")]
     assert len(masked) == 50 and all("0a1b" not in r.text and r.n_chars == len(r.text) for r in masked)
     assert {r.doc_id for r in kept["packing"]} == {r.doc_id for r in kept["mixing"]} <= clean
+
+
+def test_empty_tables_and_clashing_columns(spark, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    names = ["text_key", "kept_id", "size", "place", "document", "row", "n"]
+    schema = f"{COLUMNS}, {', '.join(f'{n} string' for n in names)}"
+    # The texts are made up for the test.
+    rows = [(1, "a b c d e f g", "en", "s", 13, *names), (2, "a b c d e f g", "en", "s", 13, *names), (None, None, None, None, None, *names)]
+    for name, stage in corpus_pipeline.STAGES:
+        for docs in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+            got = stage(spark, docs, scratch)
+            assert name == "packing" or got.columns == docs.columns
+            assert got.isEmpty() == docs.isEmpty()

@@ -4,6 +4,10 @@ Vectors are turned so that the dimensions with the most variance come first. A t
 compares two blocks of vectors. It adds up products of the leading dimensions, and
 drops a pair once the lengths of what remains cannot lift its cosine to the
 threshold. Equal vectors are one node from the start.
+
+Blocks are cut along the leading dimensions, so each lies in a box of its own there. Two
+blocks whose boxes are further apart than any linked vectors can be never meet, which
+keeps most tiles of clustered vectors from being formed.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from revwise.llm.tables import connected_components, stored
 THRESHOLD = 0.95
 BLOCK = 8192
 ROWS = 256
+# Leading dimensions that blocks are cut along, vectors that the cuts are placed by, and how often space is halved at most.
+LEADING, SAMPLE, HALVINGS = 8, 20_000, 10
 
 
 def _moments(vectors: DataFrame, size: int) -> np.ndarray:
@@ -48,6 +54,74 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def halving_cuts(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Dimension and value of the cuts that halve ``points`` and each half again, ``depth`` times, in breadth-first order."""
+    dimensions, values, halves = [], [], [points]
+    for _ in range(depth):
+        following = []
+        for half in halves:
+            dimension = int(half.var(axis=0).argmax()) if len(half) else 0
+            value = float(np.median(half[:, dimension])) if len(half) else 0.0
+            dimensions.append(dimension)
+            values.append(value)
+            above = half[:, dimension] > value
+            following += [half[~above], half[above]]
+        halves = following
+    return np.array(dimensions, int), np.array(values)
+
+
+def cell_of(points: np.ndarray, cuts: tuple[np.ndarray, np.ndarray], depth: int) -> np.ndarray:
+    """Number of the cell that each point lies in."""
+    cell = np.zeros(len(points), np.int64)
+    for level in range(depth):
+        cut = (1 << level) - 1 + cell
+        cell = 2 * cell + (points[np.arange(len(points)), cuts[0][cut]] > cuts[1][cut])
+    return cell
+
+
+def _near_cells(cells: DataFrame, threshold: float) -> DataFrame:
+    """Pairs cell, other of cells whose boxes (low, high) are close enough to hold linked vectors, both ways."""
+    rows = cells.toPandas()  # 2**HALVINGS at most
+    if not len(rows):
+        return cells.sparkSession.createDataFrame([], "cell long, other long")
+    low, high = np.stack(rows["low"]), np.stack(rows["high"])
+    pairs = []
+    for i, cell in enumerate(rows["cell"]):
+        gap = np.maximum(0, np.maximum(low - high[i], low[i] - high))
+        # Vectors of length 1 with this cosine are as far apart as this.
+        near = (gap ** 2).sum(axis=1) <= 2 - 2 * threshold + 1e-9
+        pairs += [(int(cell), int(other)) for other in rows["cell"][near]]
+    return cells.sparkSession.createDataFrame(pairs, "cell long, other long")
+
+
+def _blocks(nodes: DataFrame, basis: np.ndarray | None, total: int, threshold: float) -> tuple[DataFrame, int]:
+    """Rows of all tiles, and their number: each vector in its block, once for every block that may hold links of it."""
+    depth = min(HALVINGS, max(0, int(np.ceil(np.log2(max(1, total / BLOCK))))))
+    parts = max(1, -(-total // (BLOCK << depth)))
+    size = 0 if basis is None else len(basis)
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(3))).limit(SAMPLE).select("vector").toArrow()
+    cuts = halving_cuts(_matrix(sample.column("vector"), size) @ basis[:, :LEADING] if depth else np.zeros((0, 1)), depth)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leading = _matrix(batch.column("vector"), size) @ basis[:, :LEADING]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell_of(leading, cuts, depth)), pa.array(list(leading), pa.list_(pa.float64()))],
+                                                 [*batch.schema.names, "cell", "leading"])
+
+    placed = nodes.mapInArrow(place, "node long, vector array<double>, copies long, cell long, leading array<double>")
+    width = min(LEADING, size)
+    boxes = placed.groupBy("cell").agg(*(F.array(*(pick(F.get("leading", i)) for i in range(width))).cast("array<double>").alias(name)
+                                         for name, pick in (("low", F.min), ("high", F.max))))
+    near = _near_cells(boxes, threshold)
+    block = F.col("cell") * parts + F.pmod(F.xxhash64("node", F.lit(5)), F.lit(parts))
+    others = F.explode(F.sequence(F.col("other") * parts, F.col("other") * parts + parts - 1)).alias("meets")
+    rows = placed.select("node", "vector", "copies", "cell", block.cast("int").alias("block")).join(F.broadcast(near), "cell")
+    tiles = rows.select("node", "vector", "copies", "block", others).select(
+        F.least("block", "meets").cast("int").alias("first"), F.greatest("block", "meets").cast("int").alias("second"), "block", "node", "vector", "copies")
+    return tiles, max(1, near.count() * parts * parts // 2)
+
+
 def similar(x: np.ndarray, y: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each row of ``x``, in order, the rows of ``y`` whose cosine reaches the threshold, if any."""
     size = x.shape[1]
@@ -80,7 +154,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     its own included) and kept (vec_id = component_id). Vectors that are null, empty or
     zero, or hold null or non-finite numbers, link with nothing, and vectors of
     different lengths never link. Rows with equal vectors are linked. A row without
-    vec_id takes the component of its links, or null.
+    vec_id takes the component of its links, or null. No vectors give no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -89,7 +163,6 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
                   .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))), "vectors")
     nodes = stored(rows.where("node is not null").groupBy("node", "vector").agg(F.count("*").alias("copies")), "distinct-vectors")
     size, total = nodes.agg(F.max(F.size("vector")), F.count("*")).first()
-    blocks = max(1, -(-total // BLOCK))
     basis = np.linalg.eigh(_moments(nodes, size))[1][:, ::-1] if total else None
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
@@ -117,12 +190,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         seen = links > 0
         return pa.table({"a": ids[seen], "b": ids[label[seen]], "n": links[seen]})
 
-    block = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(blocks)).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.struct(
-        F.least(b, F.col("block")).alias("first"), F.greatest(b, F.col("block")).alias("second")))
-    tiles = (nodes.withColumn("block", block).withColumn("tile", F.explode(others))
-             .select("tile.first", "tile.second", "block", "node", "vector", "copies")
-             .repartition(max(1, blocks * (blocks + 1) // 2), "first", "second"))
+    tiles, number = _blocks(nodes, basis, total, threshold)
+    tiles = tiles.repartition(number, "first", "second")
     found = stored(tiles.groupBy("first", "second").applyInArrow(compare, "a long, b long, n long"), "vector-links")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     roots = connected_components(found.select("a", "b"))

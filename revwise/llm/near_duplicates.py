@@ -114,7 +114,7 @@ def joining_links(tile: pa.Table, percent: int) -> list[tuple[int, int]]:
     label = np.unique(tile.column("root").to_numpy(), return_inverse=True)[1]
     sketches = tile.column("registers").combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
     first = np.append(0, np.cumsum(n))
-    order = places = marked = None
+    places = marked = None
     # Far fewer registers agree than at the threshold, where about ``percent`` of them do.
     least = REGISTERS * (2 * percent / 100 - 1)
     links = []
@@ -195,10 +195,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for salt, complete in ((1, False), (2, True)):
         large = members.where("parts > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         sizes = large.groupBy("low", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-        mixed = (sizes.groupBy("low").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
-                                          (F.sum("n") - F.max("n")).alias("n"), F.sum("total").alias("total")).where("roots > 1"))
-        large = stored(large.join(mixed.select("low", "main", F.greatest(
-            F.ceil(F.col("n") / TILE_NODES), F.lit(1)).cast("int").alias("row_parts")), "low"), "large-groups")
+        main = F.max(F.struct("n", "root", "total"))
+        mixed = sizes.groupBy("low").agg(main["root"].alias("main"), F.count("*").alias("roots"), (F.sum("n") - main["n"]).alias("n"),
+                                         (F.sum("total") - main["total"]).alias("total")).where("roots > 1")
+        row_parts = F.greatest(F.ceil(F.col("n") / TILE_NODES), F.ceil(F.col("total") / TILE_SHINGLES)).cast("int")
+        large = stored(large.join(mixed.select("low", "main", row_parts.alias("row_parts")), "low"), "large-groups")
         if large.isEmpty():
             break
         if complete:

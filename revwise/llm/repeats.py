@@ -24,6 +24,7 @@ from revwise.llm.words import chunks, mix, utf8
 
 PASSAGE = 400
 FIRST = 8
+COMMON, SPREAD = 1000, 64
 
 _BYTES = np.random.default_rng(13).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -110,6 +111,21 @@ _RESULT = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.in
 _SPANS = pa.list_(pa.list_(pa.int64()))
 
 
+def _in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Anchors whose bucket is among ``buckets`` (a written table of bucket, n and mixed), with its ``mixed``.
+
+    The anchors of a bucket that holds more than one in ``COMMON`` of all are spread over
+    ``SPREAD`` partitions. Fewer than ``COMMON`` buckets can, so they fit into every task.
+    """
+    total = buckets.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(buckets.where(F.col("n") * COMMON > total).select("bucket", F.lit(True).alias("common")))
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    own = F.when(F.col("common"), F.pmod(F.xxhash64("row", "at"), F.lit(SPREAD)).cast("int")).otherwise(0)
+    spread = buckets.join(common, "bucket", "left").select("bucket", "mixed", F.explode(parts).alias("part"))
+    return (rows.join(common, "bucket", "left").withColumn("part", own).join(spread, ["bucket", "part"])
+            .select("around", "row", "at", "mixed"))
+
+
 def find_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """Bytes of every text that lie in a passage of ``passage`` bytes found anywhere else.
 
@@ -124,9 +140,9 @@ def find_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     rows = _anchor_rows(docs, passage)
-    repeated = (rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-                .where("n > 1").select("bucket", (F.col("low") < F.col("high")).alias("mixed")))
-    found = stored(rows.join(repeated, "bucket"), "repeated-anchors")
+    repeated = stored(rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+                      .where("n > 1").select("bucket", "n", (F.col("low") < F.col("high")).alias("mixed")), "repeated-buckets")
+    found = stored(_in_buckets(rows, repeated), "repeated-anchors")
     alike = found.groupBy("around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     # Surroundings that repeat whole need no further look, but one of them is compared with others of its bucket.
     found = (found.join(alike, "around").withColumn("whole", F.col("n") > 1)
@@ -198,5 +214,5 @@ def find_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes of all documents in passages of 400 bytes that occur more than once."""
-    return find_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("spans")
+    """Bytes of all documents in passages of 400 bytes that occur more than once, with the spans that they fill."""
+    return find_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))

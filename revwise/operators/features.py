@@ -45,7 +45,11 @@ def series_collection(lines: DataFrame, k: int = 10, include_last_month: bool =
     series_id is the country exactly as stored.
     """
     # Bounded by series x days and read twice (top earners, calendar rows).
-    activity = materialize(S.daily_activity(lines))
+    return activity_collection(materialize(S.daily_activity(lines)), k, include_last_month, slugs)
+
+
+def activity_collection(activity: DataFrame, k: int = 10, include_last_month: bool = False, slugs: bool = True) -> DataFrame:
+    """``series_collection`` from the daily activity of the lines, for jobs that need more than one."""
     ids = guidance_series_ids(activity, k)
     # At most k + 1 rows, so broadcasting the id table is bounded.
     picked = activity.join(F.broadcast(ids.withColumnRenamed("series_id", "_slug")),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from revwise.functions.columns import ALL_SERIES, country_slug
 from revwise.operators import features as FT
+from revwise.operators import series as S
 from revwise.operators.requests import OK
 from revwise.plans.common import LINES_CTE, REQUESTS_CTE, load_series
 from revwise.plans.forecasting import resolved_requests
 from revwise.plans.reports import ACTIVITY_CTE
-from revwise.session import work_dir
+from revwise.session import materialize, work_dir
 from revwise.sources import store as ST
 from revwise.sources import tables
 
@@ -176,11 +177,16 @@ SELECT series_id, date, lags, v AS target FROM l WHERE r > 5
 
 def request_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scoring feature row of each request's guidance series and as-of date."""
+    return activity_feature_rows(spark, sf_dir, materialize(S.daily_activity(tables.invoice_lines(spark, sf_dir))))
+
+
+def activity_feature_rows(spark: SparkSession, sf_dir: str, activity: DataFrame) -> DataFrame:
+    """``request_feature_rows`` from the daily activity of the invoice lines, a written table."""
     s = load_series(spark, sf_dir)
     req = resolved_requests(spark, sf_dir, s)
     sid = F.when(F.col("series_id") == ALL_SERIES, F.lit(ALL_SERIES)).otherwise(country_slug("series_id"))
     req = req.select("request_id", "series_id", "as_of", "status")
-    scoring = FT.scoring_features(FT.series_collection(s.lines, slugs=False)).drop("y")
+    scoring = FT.scoring_features(FT.activity_collection(activity, slugs=False)).drop("y")
     found = scoring.withColumnRenamed("date", "as_of").withColumn("_hit", F.lit(True))
     out = req.join(found, ["series_id", "as_of"], "left")
     hit = (F.col("status") == OK) & F.col("_hit").isNotNull()

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from revwise.llm import repeats
 from revwise.llm.repeats import find_repeats
 
 
@@ -43,7 +44,27 @@ def test_spans_match_every_passage(spark, passage):
     assert got == dict(enumerate(brute_force(texts, passage)))
 
 
+def test_spans_match_with_fewer_common_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 50)
+    test_spans_match_every_passage(spark, 42)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "word " * 7 + "end of the text that comes twice")] * 2, "doc_id long, text string")
     assert [r.n_removed for r in find_repeats(docs, 50).collect()] == [67, 67]
     assert find_repeats(docs.limit(0)).count() == 0
+
+
+def test_common_surroundings_stay_spread(spark, tmp_path):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        anchors = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, -1, id div 4) as around", "id as row", "3 as at", "true as mixed")
+        anchors.write.parquet(f"{tmp_path}/anchors")
+        rows = (repeats._counted(spark.read.parquet(f"{tmp_path}/anchors"))
+                .selectExpr("around", "row", "n", "one.row as one", "spark_partition_id() as part").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    expected = [(-1, i, 4000, 0) if i % 2 == 0 else (i // 4, i, 2, i // 4 * 4 + 1) for i in range(8000)]
+    assert sorted((tuple(r)[:4] for r in rows), key=lambda r: r[1]) == expected
+    assert max(Counter(r.part for r in rows if r.around == -1).values()) < 2000
